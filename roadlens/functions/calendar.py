@@ -22,7 +22,7 @@ def _col(c: str | Column) -> Column:
 def parse_date_dayfirst(c: str | Column) -> Column:
     """Parse ``d/M/yyyy`` text to a date; null when null, malformed or not a real day."""
     c = _col(c)
-    return F.when(c.rlike(DAYFIRST_PATTERN), F.try_to_date(c, F.lit("d/M/yyyy")))
+    return F.when(c.rlike(DAYFIRST_PATTERN), F.try_to_date(c, "d/M/yyyy"))
 
 
 def iso_week(date: str | Column) -> Column:

@@ -115,8 +115,8 @@ def replace_values(df: DataFrame, cols: Iterable[str], mapping: Mapping[str, str
 
 
 def replace_authority_aliases(df: DataFrame) -> DataFrame:
-    """Rewrite the raw authority spellings in the three authority columns."""
-    return replace_values(df, AUTHORITY_COLUMNS, AUTHORITY_ALIASES)
+    """Rewrite the raw authority spellings in those of the three authority columns present."""
+    return replace_values(df, [c for c in AUTHORITY_COLUMNS if c in df.columns], AUTHORITY_ALIASES)
 
 
 def compare_columns(df: DataFrame, left: str, right: str, sep: str = " , ") -> DataFrame:
