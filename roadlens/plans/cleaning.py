@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from roadlens.config import AUTHORITY_COLUMNS, LSOA_SENTINEL, MISSING_TEXT, REQUIRED_COLUMNS
 from roadlens.operators import cleaning as ops
+from roadlens.plans import sql_parts
 from roadlens.plans.common import ROW_ID, accidents
+from roadlens.schema import ACCIDENT_FIELDS
+from pyspark.sql import types as T
 
 ROAD_COLUMNS = ("first_road_class", "first_road_number", "second_road_class", "second_road_number")
 
@@ -92,3 +95,47 @@ def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident table's columns that are neither numeric nor boolean, with positions."""
     rows = ops.select_categorical(accidents(spark, data_dir))
     return spark.createDataFrame(rows, "column_name string, position int")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+ROAD_NUMBER_RULES_SQL = f"""SELECT source_file, line_no, first_road_class, first_road_number, second_road_class, second_road_number
+FROM ({sql_parts.road_rules()})"""
+
+LSOA_SENTINEL_TO_NULL_SQL = """SELECT source_file, line_no, accident_index,
+  CASE WHEN lsoa_of_accident_location = '-1' THEN NULL ELSE lsoa_of_accident_location END AS lsoa_of_accident_location
+FROM accidents"""
+
+RECODE_JUNCTION_CONTROL_MISSING_SQL = """SELECT source_file, line_no, accident_index,
+  CASE WHEN strpos(junction_control, 'missing') > 0 THEN '-1' ELSE junction_control END AS junction_control
+FROM accidents"""
+
+NULL_MISSING_TEXT_SQL = "SELECT " + ", ".join(
+    f"{sql_parts.known(c)} AS {c}" if isinstance(t, T.StringType) else c for c, t in ACCIDENT_FIELDS
+) + " FROM accidents"
+
+DROP_MISSING_REQUIRED_SQL = f"SELECT {sql_parts.ALL_COLUMNS} FROM accidents WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" + ("" if c == "location_easting_osgr" else f" AND strpos({c}, 'missing') = 0") for c in REQUIRED_COLUMNS
+)
+
+VALIDATE_ROAD_NUMBERS_SQL = f"""WITH r AS ({sql_parts.road_rules()}),
+cells AS (
+  SELECT source_file, line_no, accident_index, 'first_road_number' AS "column", {sql_parts.known('first_road_number')} AS value FROM r
+  UNION ALL
+  SELECT source_file, line_no, accident_index, 'second_road_number' AS "column", {sql_parts.known('second_road_number')} AS value FROM r)
+SELECT * FROM cells WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[+-]?[0-9]+([.][0-9]*)?')"""
+
+REPLACE_AUTHORITY_ALIASES_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"{sql_parts.alias(c)} AS {c}" for c in AUTHORITY_COLUMNS
+) + " FROM accidents"
+
+DISTRICT_MISMATCH_SQL = f"""WITH a AS (SELECT source_file, line_no, accident_index,
+  {sql_parts.alias('local_authority_district')} AS d, {sql_parts.alias('local_authority_ons_district')} AS o FROM accidents)
+SELECT source_file, line_no, accident_index, (d IS NOT DISTINCT FROM o) AS is_equal,
+  CASE WHEN d IS NOT DISTINCT FROM o THEN NULL ELSE o || ' , ' || d END AS detail
+FROM a"""
+
+CATEGORICAL_COLUMNS_SQL = """SELECT column_name, CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns
+WHERE table_name = 'accidents'
+  AND data_type NOT IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE', 'REAL', 'BOOLEAN')
+  AND data_type NOT LIKE 'DECIMAL%'"""

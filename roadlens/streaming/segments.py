@@ -1,0 +1,23 @@
+"""Tables kept as one Parquet segment per micro-batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+EPOCH = "epoch"
+
+
+def write_segment(df: DataFrame, table_path: str, epoch_id: int) -> None:
+    """Write (or rewrite, on replay) the segment of one micro-batch."""
+    df.write.mode("overwrite").parquet(f"{table_path}/{EPOCH}={int(epoch_id):012d}")
+
+
+def read_segments(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """All segments with their ``epoch`` number."""
+    reader = spark.read
+    if schema is not None:
+        from pyspark.sql import types as T
+
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
+    return reader.option("basePath", table_path).parquet(table_path).withColumn(EPOCH, F.col(EPOCH).cast("long"))
