@@ -10,7 +10,9 @@ from roadlens.config import DEDUPE_IGNORED, KEY, LOAD_ORDER, MISSING_TEXT
 from roadlens.functions.calendar import month_of_year, parse_date_dayfirst
 from roadlens.operators import dedupe, merge
 from roadlens.operators.cleaning import replace_authority_aliases
+from roadlens.plans import sql_parts
 from roadlens.plans.common import ROW_ID, accidents
+from roadlens.schema import ACCIDENT_COLUMNS
 
 
 def _subset(df: DataFrame) -> list[str]:
@@ -108,3 +110,63 @@ def monthly_severity_by_district(spark: SparkSession, data_dir: str) -> DataFram
         F.count("*").alias("accidents"),
         F.coalesce(F.sum("number_of_casualties"), F.lit(0)).cast("long").alias("casualties"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+DUPLICATE_ROWS_SQL = f"""SELECT source_file, line_no, accident_index, group_size FROM (
+  SELECT source_file, line_no, accident_index, count(*) OVER (PARTITION BY {sql_parts.SUBSET}) AS group_size FROM accidents)
+WHERE group_size > 1"""
+
+DUPLICATE_COUNT_SQL = f"""SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates
+FROM (SELECT count(*) AS n FROM accidents GROUP BY {sql_parts.SUBSET})"""
+
+DEDUPE_KEEP_FIRST_SQL = f"""SELECT {sql_parts.ALL_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {sql_parts.SUBSET} ORDER BY source_file, line_no) AS r FROM accidents)
+WHERE r = 1"""
+
+INCIDENTS_UNDER_TWO_KEYS_SQL = f"""WITH g AS (SELECT DISTINCT dense_rank() OVER (ORDER BY {sql_parts.SUBSET}) AS gid, accident_index FROM accidents)
+SELECT DISTINCT a.accident_index AS key_a, b.accident_index AS key_b
+FROM g a JOIN g b ON a.gid = b.gid AND a.accident_index < b.accident_index"""
+
+RELOADED_LINES_SQL = """SELECT source_file, count(*) AS positions, sum(n - 1) AS extra_rows FROM (
+  SELECT source_file, line_no, count(*) AS n FROM accidents GROUP BY source_file, line_no HAVING count(*) > 1)
+GROUP BY source_file"""
+
+_CURRENT_SQL = f"""SELECT {sql_parts.ALL_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY accident_index ORDER BY source_file DESC, line_no DESC) AS r FROM accidents)
+WHERE r = 1"""
+
+MERGE_ACCIDENT_BATCHES_SQL = _CURRENT_SQL
+
+
+def _correction_log_sql() -> str:
+    compare = [c for c in ACCIDENT_COLUMNS if c not in ("accident_index", "source_file", "line_no")]
+    lags = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in compare)
+    parts = " UNION ALL ".join(
+        f"""SELECT accident_index, '{c}' AS "column", CAST(old_{c} AS VARCHAR) AS old_value, CAST({c} AS VARCHAR) AS new_value,
+  old_source_file, old_line_no, source_file AS new_source_file, line_no AS new_line_no
+FROM v WHERE r > 1 AND {c} IS DISTINCT FROM old_{c}"""
+        for c in compare
+    )
+    return f"""WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY accident_index, source_file, line_no) AS k FROM accidents) WHERE k = 1),
+v AS (SELECT *, {lags}, lag(source_file) OVER w AS old_source_file, lag(line_no) OVER w AS old_line_no,
+  row_number() OVER w AS r FROM d WINDOW w AS (PARTITION BY accident_index ORDER BY source_file, line_no))
+{parts}"""
+
+
+CORRECTION_LOG_SQL = _correction_log_sql()
+
+LATE_REPORTED_INCIDENTS_SQL = f"""WITH c AS ({_CURRENT_SQL}),
+y AS (SELECT accident_year FROM c WHERE accident_year IS NOT NULL GROUP BY accident_year ORDER BY count(*) DESC, accident_year DESC LIMIT 1),
+p AS (SELECT source_file, {sql_parts.dayfirst('date')} AS d FROM c)
+SELECT source_file, count(*) AS current, count(CASE WHEN year(d) < (SELECT accident_year FROM y) THEN 1 END) AS early, min(d) AS earliest_date
+FROM p GROUP BY source_file"""
+
+MONTHLY_SEVERITY_BY_DISTRICT_SQL = f"""WITH c AS ({_CURRENT_SQL}),
+p AS (SELECT {sql_parts.alias('local_authority_district')} AS local_authority_district,
+  CAST(month({sql_parts.dayfirst('date')}) AS INTEGER) AS month, accident_severity, number_of_casualties FROM c)
+SELECT local_authority_district, month, accident_severity, count(*) AS accidents,
+  CAST(coalesce(sum(number_of_casualties), 0) AS BIGINT) AS casualties
+FROM p WHERE local_authority_district IS NOT NULL AND month IS NOT NULL AND accident_severity IS NOT NULL
+  AND strpos(local_authority_district, 'missing') = 0 AND strpos(accident_severity, 'missing') = 0
+GROUP BY local_authority_district, month, accident_severity"""

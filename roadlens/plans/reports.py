@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens.config import MISSING_TEXT
 from roadlens.functions.calendar import hour_of_day, month_of_year, parse_date_dayfirst
+from roadlens.plans import sql_parts
 from roadlens.plans.common import accidents
 
 TOP_DISTRICTS = 10
@@ -61,3 +62,15 @@ def dashboard_table(df: DataFrame) -> DataFrame:
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five dashboard reports over all accident rows."""
     return dashboard_table(accidents(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the job above, over views named after the stored tables.
+DASHBOARD_REPORTS_SQL = f"""WITH k AS (SELECT {sql_parts.known('local_authority_district')} AS district, {sql_parts.hour('time')} AS hour,
+  CAST(month({sql_parts.dayfirst('date')}) AS INTEGER) AS month, {sql_parts.known('road_surface_conditions')} AS surface,
+  {sql_parts.known('day_of_week')} AS weekday, {sql_parts.known('time')} AS t, number_of_casualties AS c FROM accidents),
+d AS (SELECT district AS bucket, count(*) AS value FROM k WHERE district IS NOT NULL GROUP BY district)
+SELECT 'top_districts' AS report, bucket, value FROM (SELECT *, row_number() OVER (ORDER BY value DESC, bucket) AS r FROM d) WHERE r <= 10
+UNION ALL SELECT 'by_hour', CAST(hour AS VARCHAR), count(*) FROM k WHERE hour IS NOT NULL GROUP BY hour
+UNION ALL SELECT 'casualties_by_month', CAST(month AS VARCHAR), CAST(coalesce(sum(c), 0) AS BIGINT) FROM k WHERE month IS NOT NULL GROUP BY month
+UNION ALL SELECT 'casualties_by_surface', surface, CAST(coalesce(sum(c), 0) AS BIGINT) FROM k WHERE surface IS NOT NULL GROUP BY surface
+UNION ALL SELECT 'by_weekday', weekday, count(t) FROM k WHERE weekday IS NOT NULL GROUP BY weekday"""

@@ -9,6 +9,7 @@ from roadlens.config import IQR_COLUMNS, SCALED_COLUMNS, STAT_COLUMNS
 from roadlens.functions.calendar import hour_of_day, in_time_window, is_weekend, iso_week, month_of_year, parse_date_dayfirst
 from roadlens.operators import numeric
 from roadlens.operators.fitted import sized_lookup
+from roadlens.plans import sql_parts
 from roadlens.plans.common import ROW_ID, accidents
 
 QUANTILE_LEVELS = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -112,3 +113,57 @@ def approx_incidents_by_district(spark: SparkSession, data_dir: str) -> DataFram
     return est.join(exact, "local_authority_district", "left").select(
         "local_authority_district", "rows", F.coalesce("exact", "approx").cast("long").alias("keys")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+IQR_FENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", p25, p75, p25 - 1.5 * (p75 - p25) AS lower, p75 + 1.5 * (p75 - p25) AS upper
+FROM (SELECT quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.75) AS p75 FROM accidents)"""
+    for c in IQR_COLUMNS
+)
+
+IQR_OUTLIERS_SQL = f"WITH f AS ({IQR_FENCES_SQL}) " + " UNION ALL ".join(
+    f"""SELECT a.source_file, a.line_no, a.accident_index, '{c}' AS "column", a.{c} AS value,
+  CASE WHEN a.{c} > f.upper THEN 'high' ELSE 'low' END AS side
+FROM accidents a JOIN f ON f."column" = '{c}' WHERE a.{c} > f.upper OR a.{c} < f.lower"""
+    for c in IQR_COLUMNS
+)
+
+REPLACE_HIGH_VEHICLE_OUTLIERS_SQL = f"""WITH s AS (SELECT avg(number_of_vehicles) AS m, stddev_samp(number_of_vehicles) AS sd,
+  quantile_cont(number_of_vehicles, 0.5) AS med FROM accidents)
+SELECT {sql_parts.ROW_ID}, CASE WHEN number_of_vehicles > s.m + 3 * s.sd THEN s.med ELSE CAST(number_of_vehicles AS DOUBLE) END AS number_of_vehicles
+FROM accidents, s"""
+
+WINSORIZE_CASUALTIES_SQL = f"""WITH s AS (SELECT quantile_cont(number_of_casualties, 0.1) AS lo, quantile_cont(number_of_casualties, 0.9) AS hi FROM accidents)
+SELECT {sql_parts.ROW_ID}, CASE WHEN number_of_casualties < s.lo THEN s.lo WHEN number_of_casualties > s.hi THEN s.hi
+  ELSE CAST(number_of_casualties AS DOUBLE) END AS number_of_casualties
+FROM accidents, s"""
+
+MINMAX_SCALE_COUNTS_SQL = "WITH s AS (SELECT " + ", ".join(
+    f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in SCALED_COLUMNS
+) + f" FROM accidents) SELECT {sql_parts.ROW_ID}, " + ", ".join(
+    f"CASE WHEN s.hi_{c} = s.lo_{c} THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END ELSE ({c} - s.lo_{c}) / CAST(s.hi_{c} - s.lo_{c} AS DOUBLE) END AS {c}"
+    for c in SCALED_COLUMNS
+) + " FROM accidents, s"
+
+DATE_DECILE_BINS_SQL = f"""WITH d AS (SELECT {sql_parts.ROW_ID}, {sql_parts.dayfirst('date')} AS date FROM accidents),
+e AS (SELECT quantile_cont(CAST(date - DATE '1970-01-01' AS DOUBLE), [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS edges FROM d),
+b AS (SELECT d.*, e.edges, CASE WHEN date IS NOT NULL THEN
+  CAST(len(list_filter(e.edges[2:10], lambda x: x < CAST(date - DATE '1970-01-01' AS DOUBLE))) AS INTEGER) END AS bin FROM d, e)
+SELECT source_file, line_no, accident_index, date, bin, edges[bin + 1] AS lower, edges[bin + 2] AS upper FROM b"""
+
+COLUMN_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS n, avg({c}) AS mean, CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev,
+  CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS median,
+  quantile_cont({c}, 0.75) AS p75 FROM accidents"""
+    for c in STAT_COLUMNS
+)
+
+CALENDAR_FEATURES_SQL = f"""WITH d AS (SELECT {sql_parts.ROW_ID}, {sql_parts.dayfirst('date')} AS date, day_of_week FROM accidents)
+SELECT source_file, line_no, accident_index, date, CAST(weekofyear(date) AS INTEGER) AS week_number, CAST(month(date) AS INTEGER) AS month,
+  CASE WHEN day_of_week IN ('Saturday', 'Sunday') THEN 1 ELSE 0 END AS isweekend
+FROM d"""
+
+TIME_OF_DAY_FEATURES_SQL = f"""SELECT {sql_parts.ROW_ID}, time, {sql_parts.hour('time')} AS hour,
+  CASE WHEN {sql_parts.minutes('time')} IS NULL THEN NULL WHEN {sql_parts.minutes('time')} > 0 AND {sql_parts.minutes('time')} < 300 THEN 1 ELSE 0 END AS ismidnight
+FROM accidents"""
