@@ -31,6 +31,41 @@ def unpivot_labels(df: DataFrame, cols: Iterable[str], keep: Sequence[str] = ())
     )
 
 
+def label_counts(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Rows per (feature, label) over the given columns, nulls dropped; combined map-side."""
+    return unpivot_labels(df, cols).groupBy("feature", "label").count()
+
+
+def dictionary_from_counts(counts: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
+    """Code dictionaries from a :func:`label_counts` table, optionally for some features only."""
+    if cols is not None:
+        counts = counts.where(F.col("feature").isin(*list(cols)))
+    w = Window.partitionBy("feature").orderBy("label")
+    return counts.select("feature", (F.row_number().over(w) - 1).cast("int").alias("code"), "label")
+
+
+def labels_from_counts(counts: DataFrame, cols: Iterable[str], top_k: dict[str, int] | None = None,
+                       max_labels: int = MAX_INDICATOR_LABELS) -> dict[str, list[str]]:
+    """Indicator labels per column from a :func:`label_counts` table: all labels, sorted, or the
+    ``top_k[col]`` commonest (ties by label). At most ``max_labels + 1`` labels of a column reach
+    the driver, and a column with more than ``max_labels`` fails."""
+    cols = list(cols)
+    top_k = top_k or {}
+    counts = counts.where(F.col("feature").isin(*cols))
+    w = Window.partitionBy("feature").orderBy(F.desc("count"), F.asc("label"))
+    ranked = counts.withColumns({"_r": F.row_number().over(w), "_n": F.count("*").over(Window.partitionBy("feature"))})
+    keep = F.lit(False)
+    for c in cols:
+        limit = top_k.get(c, max_labels + 1)
+        keep = keep | ((F.col("feature") == c) & (F.col("_r") <= limit))
+    out: dict[str, list] = {c: [] for c in cols}
+    for r in ranked.where(keep).collect():
+        if r["feature"] not in top_k and r["_n"] > max_labels:
+            raise ValueError(f"{r['feature']} has {r['_n']} labels, more than {max_labels} indicators")
+        out[r["feature"]].append((r["_r"], r["label"]))
+    return {c: [label for _, label in sorted(v)] if c in top_k else sorted(label for _, label in v) for c, v in out.items()}
+
+
 def build_dictionary(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Number each column's distinct non-null labels from 0 in ascending order."""
     labels = unpivot_labels(df, cols).distinct()

@@ -34,6 +34,18 @@ def sized_lookup(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return table
 
 
+def sized_lookups(tables: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """:func:`sized_lookup` for several lookup tables, counted together in one job."""
+    if not tables:
+        return []
+    tables = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in tables]
+    counts = tables[0].select(F.lit(0).alias("_t"))
+    for i, t in enumerate(tables[1:], start=1):
+        counts = counts.unionByName(t.select(F.lit(i).alias("_t")))
+    sizes = {r["_t"]: r["count"] for r in counts.groupBy("_t").count().collect()}
+    return [F.broadcast(t) if sizes.get(i, 0) <= max_rows else t for i, t in enumerate(tables)]
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.fitted import lit_or_null, lookup_join, scalars
@@ -35,6 +35,20 @@ def mode_value(df: DataFrame, col: str, where: Column | None = None):
     return top[0][col] if top else None
 
 
+def mode_values(df: DataFrame, exprs: Mapping[str, Column]) -> dict:
+    """Modes of several expressions of one type in one job: {name: mode or None}.
+
+    A row contributes to a mode where its expression is not null, so a filtered mode is
+    ``when(condition, column)``.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("feature"), e.alias("label")) for k, e in exprs.items()]))
+    counts = df.select(cells.alias("_c")).select("_c.*").where(F.col("label").isNotNull()).groupBy("feature", "label").count()
+    w = Window.partitionBy("feature").orderBy(F.desc("count"), F.asc("label"))
+    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).collect()
+    found = {r["feature"]: r["label"] for r in top}
+    return {k: found.get(k) for k in exprs}
+
+
 def fill_mode(df: DataFrame, col: str) -> DataFrame:
     """Fill nulls of ``col`` with its overall mode."""
     value = mode_value(df, col)
