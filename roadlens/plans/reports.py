@@ -54,6 +54,37 @@ def apply_top_rule(totals: DataFrame, top: int = TOP_DISTRICTS) -> DataFrame:
     return ranked.where(F.col("_r").isNull() | (F.col("_r") <= top)).drop("_r")
 
 
+def single_report(df: DataFrame, report: str) -> DataFrame:
+    """One of the five reports alone: ``bucket``, ``value``."""
+    cells = report_cells(df).where(F.col("report") == report)
+    return apply_top_rule(combine_cells(cells)).select("bucket", "value")
+
+
+def top_districts(df: DataFrame) -> DataFrame:
+    """The ten districts with most accidents (ties by name)."""
+    return single_report(df, "top_districts").orderBy(F.desc("value"), F.asc("bucket"))
+
+
+def count_by_hour(df: DataFrame) -> DataFrame:
+    """Accidents per hour of day."""
+    return single_report(df, "by_hour")
+
+
+def sum_by_month(df: DataFrame) -> DataFrame:
+    """Casualties per month of the year."""
+    return single_report(df, "casualties_by_month")
+
+
+def sum_by_surface(df: DataFrame) -> DataFrame:
+    """Casualties per road surface condition."""
+    return single_report(df, "casualties_by_surface")
+
+
+def count_by_weekday(df: DataFrame) -> DataFrame:
+    """Accidents with a known time per weekday name, sorted by name."""
+    return single_report(df, "by_weekday").orderBy("bucket")
+
+
 def dashboard_table(df: DataFrame) -> DataFrame:
     """The five reports over the given accident rows."""
     return apply_top_rule(combine_cells(report_cells(df)))

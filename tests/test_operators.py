@@ -173,3 +173,26 @@ def test_compare_columns(spark):
     df = spark.createDataFrame([("a", "a"), ("a", "b"), (None, None), ("a", None)], "l string, r string")
     out = [tuple(r)[2:] for r in cleaning.compare_columns(df, "l", "r").collect()]
     assert out == [(True, None), (False, "a , b"), (True, None), (False, None)]
+
+
+def test_dimension_records_and_attach(spark):
+    from roadlens.operators.joins import attach_by_key, dimension_from_records
+
+    dim = dimension_from_records(spark, [("A", 10), ("B", 20)], "name string, population long")
+    assert [tuple(r) for r in dim.orderBy("position").collect()] == [("A", 10, 1), ("B", 20, 2)]
+    facts = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    extra = spark.createDataFrame([(1, 5)], "k int, bin int")
+    assert [tuple(r) for r in attach_by_key(facts, extra, "k").collect()] == [(1, "x", 5)]
+
+
+def test_single_reports_agree_with_dashboard(spark):
+    from roadlens.plans.reports import count_by_hour, dashboard_table, top_districts
+
+    rows = [("d1", "8:05", "1/1/2000", 2, "Dry", "Monday"), ("d1", "08:59", "2/1/2000", None, "Wet", "Monday"),
+            ("d2", "bad", None, 1, "missing", None)]
+    df = spark.createDataFrame(rows, "local_authority_district string, time string, date string, number_of_casualties int, road_surface_conditions string, day_of_week string")
+    full = {(r.report, r.bucket): r.value for r in dashboard_table(df).collect()}
+    assert {r.bucket: r.value for r in count_by_hour(df).collect()} == {"8": 2}
+    assert [tuple(r) for r in top_districts(df).collect()] == [("d1", 2), ("d2", 1)]
+    assert full[("casualties_by_month", "1")] == 2 and full[("by_weekday", "Monday")] == 2
+    assert ("casualties_by_surface", "missing") not in full
