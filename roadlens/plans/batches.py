@@ -3,7 +3,7 @@ corrections between versions, and reports over the current rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.config import DEDUPE_IGNORED, KEY, LOAD_ORDER, MISSING_TEXT
@@ -91,6 +91,22 @@ def late_reported_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def severity_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accidents and casualties by speed limit and severity, with each severity's share
+    of the accidents at that speed limit."""
+    cur = current_rows(accidents(spark, data_dir)).where(
+        F.col("speed_limit").isNotNull()
+        & F.col("accident_severity").isNotNull()
+        & ~F.col("accident_severity").contains(MISSING_TEXT)
+    )
+    counts = cur.groupBy("speed_limit", "accident_severity").agg(
+        F.count("*").alias("accidents"),
+        F.coalesce(F.sum("number_of_casualties"), F.lit(0)).cast("long").alias("casualties"),
+    )
+    total = F.sum("accidents").over(Window.partitionBy("speed_limit"))
+    return counts.withColumn("share", F.col("accidents") / total)
+
+
 def monthly_severity_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents and casualties by district, month and severity."""
     cur = replace_authority_aliases(current_rows(accidents(spark, data_dir)))
@@ -170,3 +186,9 @@ SELECT local_authority_district, month, accident_severity, count(*) AS accidents
 FROM p WHERE local_authority_district IS NOT NULL AND month IS NOT NULL AND accident_severity IS NOT NULL
   AND strpos(local_authority_district, 'missing') = 0 AND strpos(accident_severity, 'missing') = 0
 GROUP BY local_authority_district, month, accident_severity"""
+
+SEVERITY_BY_SPEED_LIMIT_SQL = f"""WITH c AS ({_CURRENT_SQL}),
+g AS (SELECT speed_limit, accident_severity, count(*) AS accidents, CAST(coalesce(sum(number_of_casualties), 0) AS BIGINT) AS casualties
+  FROM c WHERE speed_limit IS NOT NULL AND accident_severity IS NOT NULL AND strpos(accident_severity, 'missing') = 0
+  GROUP BY speed_limit, accident_severity)
+SELECT *, accidents / sum(accidents) OVER (PARTITION BY speed_limit) AS share FROM g"""
