@@ -128,7 +128,7 @@ def monthly_severity_by_district(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+# Expected-result SQL (DuckDB) for the jobs above, over views named after the stored tables.
 DUPLICATE_ROWS_SQL = f"""SELECT source_file, line_no, accident_index, group_size FROM (
   SELECT source_file, line_no, accident_index, count(*) OVER (PARTITION BY {sql_parts.SUBSET}) AS group_size FROM accidents)
 WHERE group_size > 1"""

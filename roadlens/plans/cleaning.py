@@ -97,7 +97,7 @@ def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, position int")
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+# Expected-result SQL (DuckDB) for the jobs above, over views named after the stored tables.
 ROAD_NUMBER_RULES_SQL = f"""SELECT source_file, line_no, first_road_class, first_road_number, second_road_class, second_road_number
 FROM ({sql_parts.road_rules()})"""
 

@@ -74,7 +74,7 @@ def fill_lsoa_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.fill_group_mode(df, col, key, default=LSOA_DEFAULT).select(*ROW_ID, key, col)
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+# Expected-result SQL (DuckDB) for the jobs above, over views named after the stored tables.
 def _known_view(cols) -> str:
     return "SELECT source_file, line_no, accident_index, " + ", ".join(
         f"{sql_parts.known(c)} AS {c}" if c != "speed_limit" else c for c in cols

@@ -95,7 +95,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_table(accidents(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the job above, over views named after the stored tables.
+# Expected-result SQL (DuckDB) for the job above, over views named after the stored tables.
 DASHBOARD_REPORTS_SQL = f"""WITH k AS (SELECT {sql_parts.known('local_authority_district')} AS district, {sql_parts.hour('time')} AS hour,
   CAST(month({sql_parts.dayfirst('date')}) AS INTEGER) AS month, {sql_parts.known('road_surface_conditions')} AS surface,
   {sql_parts.known('day_of_week')} AS weekday, {sql_parts.known('time')} AS t, number_of_casualties AS c FROM accidents),

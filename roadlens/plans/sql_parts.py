@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference queries that sit beside the jobs.
+"""Pieces of DuckDB SQL shared by the expected-result queries that sit beside the jobs.
 
 Each job that SQL can state has a ``*_SQL`` constant in its module: a query over views
 named after the stored tables, used by the tests to check the Spark job.

@@ -115,7 +115,7 @@ def approx_incidents_by_district(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the stored tables.
+# Expected-result SQL (DuckDB) for the jobs above, over views named after the stored tables.
 IQR_FENCES_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS "column", p25, p75, p25 - 1.5 * (p75 - p25) AS lower, p75 + 1.5 * (p75 - p25) AS upper
 FROM (SELECT quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.75) AS p75 FROM accidents)"""

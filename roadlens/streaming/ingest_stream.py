@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.schema import ACCIDENT_SCHEMA, CSV_LINES_SCHEMA
-from roadlens.sources.delivery_lines import judge_lines, quarantined_lines, typed_rows
+from roadlens.sources.delivery_lines import classify_lines, quarantined_lines, typed_rows
 from roadlens.streaming.segments import EPOCH, read_segments, write_segment
 
 
@@ -20,10 +20,10 @@ def start_ingest(lines: DataFrame, rows_path: str, quarantine_path: str, checkpo
     """Start parsing a stream of lines into loaded rows and quarantined lines."""
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        judged = judge_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        write_segment(typed_rows(judged), rows_path, epoch_id)
-        write_segment(quarantined_lines(judged), quarantine_path, epoch_id)
-        judged.unpersist()
+        classified = classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        write_segment(typed_rows(classified), rows_path, epoch_id)
+        write_segment(quarantined_lines(classified), quarantine_path, epoch_id)
+        classified.unpersist()
 
     writer = lines.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if available_now:
