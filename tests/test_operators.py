@@ -196,3 +196,24 @@ def test_single_reports_agree_with_dashboard(spark):
     assert [tuple(r) for r in top_districts(df).collect()] == [("d1", 2), ("d2", 1)]
     assert full[("casualties_by_month", "1")] == 2 and full[("by_weekday", "Monday")] == 2
     assert ("casualties_by_surface", "missing") not in full
+
+
+def test_correction_log_hot_key_path_matches_window_path(spark):
+    import os
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = spark.read.parquet(f"{data}/accidents.parquet")
+    windowed = merge.correction_log(df, "accident_index", ["source_file", "line_no"])
+    ranked = merge.correction_log(df, "accident_index", ["source_file", "line_no"], hot_key_rows=1)
+    a, b = sorted(map(tuple, windowed.collect()), key=repr), sorted(map(tuple, ranked.collect()), key=repr)
+    assert a and a == b
+
+
+def test_consecutive_versions_with_one_hot_key(spark):
+    # Made-up versions for the test: key 'hot' has many versions across partitions.
+    rows = [("hot", f"f{i // 50:02d}", i, i % 3) for i in range(400)] + [("cold", "f00", 1, 0), ("cold", "f01", 1, 1)]
+    df = spark.createDataFrame(rows, "k string, f string, n long, v long").repartition(5)
+    prev = merge.consecutive_versions(df, "k", ["f", "n"], ["v"], hot_key_rows=10)
+    got = sorted((r.k, r.n, r._old_n) for r in prev.collect())
+    expect = sorted([("hot", i, i - 1) for i in range(1, 400)] + [("cold", 1, 1)])
+    assert got == expect
