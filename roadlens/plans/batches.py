@@ -58,6 +58,15 @@ def merge_accident_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(accidents(spark, data_dir))
 
 
+def store_current_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the current table (one row per accident key) to ``path``, replacing what was
+    there, and return it as stored. Rows are clustered by key in the files, so re-running over
+    the same deliveries gives the same table."""
+    current = merge_accident_batches(spark, data_dir)
+    current.repartition(KEY).sortWithinPartitions(KEY).write.mode("overwrite").parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
+
+
 def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-by-field changes between consecutive versions of each resent key."""
     return merge.correction_log(accidents(spark, data_dir), KEY, LOAD_ORDER)

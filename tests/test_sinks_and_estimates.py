@@ -96,3 +96,30 @@ def test_approx_incidents_by_district_bound(spark, folder):
             assert got[k][1] == keys
         else:
             assert abs(got[k][1] - keys) <= 0.05 * keys
+
+
+def test_strict_road_number_check_fails_on_bad_numbers(spark, sf001):
+    from roadlens.plans.cleaning import validate_road_numbers, validate_road_numbers_strict
+
+    if validate_road_numbers(spark, sf001).count() == 0:
+        pytest.skip("no invalid road numbers in this table")
+    with pytest.raises(ValueError):
+        validate_road_numbers_strict(spark, sf001)
+
+
+def test_current_table_stored_and_stable(spark, sf001):
+    from roadlens.plans.batches import merge_accident_batches, store_current_table
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    first = multiset(store_current_table(spark, sf001, target).collect())
+    again = multiset(store_current_table(spark, sf001, target).collect())
+    assert first == again == multiset(merge_accident_batches(spark, sf001).collect())
+
+
+def test_publish_twice_replaces_tables(spark, sf001):
+    from roadlens.plans.preparation import publish_accidents
+
+    n1 = publish_accidents(spark, sf001).count()
+    n2 = publish_accidents(spark, sf001).count()
+    lookup = spark.table("lookup_table")
+    assert n1 == n2 > 0 and "feature" in lookup.columns and lookup.count() > 0
