@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.schema import ACCIDENT_SCHEMA, CSV_LINES_SCHEMA
 from roadlens.sources.delivery_lines import classify_lines, quarantined_lines, typed_rows
-from roadlens.streaming.segments import EPOCH, read_segments, write_segment
+from roadlens.streaming.segments import EPOCH, KIND, read_segments, write_segment
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,7 +33,7 @@ def start_ingest(lines: DataFrame, rows_path: str, quarantine_path: str, checkpo
 
 def loaded_rows(spark: SparkSession, rows_path: str) -> DataFrame:
     """All loaded rows, one per load position."""
-    rows = read_segments(spark, rows_path, ACCIDENT_SCHEMA).drop(EPOCH)
+    rows = read_segments(spark, rows_path, ACCIDENT_SCHEMA).drop(KIND, EPOCH)
     return rows.dropDuplicates(["source_file", "line_no"])
 
 
@@ -42,4 +42,4 @@ def quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     from pyspark.sql import types as T
 
     schema = T.StructType([*CSV_LINES_SCHEMA.fields, T.StructField("reason", T.StringType())])
-    return read_segments(spark, quarantine_path, schema).drop(EPOCH).dropDuplicates(["file_name", "line_no"])
+    return read_segments(spark, quarantine_path, schema).drop(KIND, EPOCH).dropDuplicates(["file_name", "line_no"])

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.config import KEY, LOAD_ORDER
 from roadlens.operators.merge import latest_per_key
 from roadlens.schema import ACCIDENT_SCHEMA
-from roadlens.streaming.segments import EPOCH, read_segments, write_segment
+from roadlens.streaming.segments import EPOCH, KIND, compact, read_segments, write_segment
 
 
 def accident_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,5 +40,10 @@ def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_no
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current accident table: one row per key, its latest delivered version."""
-    segments = read_segments(spark, table_path, ACCIDENT_SCHEMA).drop(EPOCH)
+    segments = read_segments(spark, table_path, ACCIDENT_SCHEMA).drop(KIND, EPOCH)
     return latest_per_key(segments, KEY, LOAD_ORDER)
+
+
+def compact_table(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the segments written so far into a snapshot of the current table."""
+    return compact(spark, table_path, ACCIDENT_SCHEMA, lambda rows: latest_per_key(rows.drop(EPOCH), KEY, LOAD_ORDER))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.plans.reports import apply_top_rule, combine_cells, report_cells
-from roadlens.streaming.segments import EPOCH, read_segments, write_segment
+from roadlens.streaming.segments import EPOCH, KIND, compact, read_segments, write_segment
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -44,5 +44,15 @@ def start_reports(rows: DataFrame, totals_path: str, checkpoint: str, available_
 def current_reports(spark: SparkSession, totals_path: str) -> DataFrame:
     """The current dashboard table: each bucket's latest total, top-ten rule applied."""
     segments = read_segments(spark, totals_path, TOTALS_SCHEMA)
-    latest = segments.groupBy("report", "bucket").agg(F.max_by("value", EPOCH).alias("value"))
-    return apply_top_rule(latest)
+    return apply_top_rule(_latest_totals(segments.drop(KIND)))
+
+
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    # A snapshot carries the batch number it folds through, which is below every batch read
+    # with it, so the latest total is the one with the largest epoch.
+    return rows.groupBy("report", "bucket").agg(F.max_by("value", EPOCH).alias("value"))
+
+
+def compact_reports(spark: SparkSession, totals_path: str) -> int | None:
+    """Fold the totals written so far into a snapshot."""
+    return compact(spark, totals_path, TOTALS_SCHEMA, lambda rows: _latest_totals(rows))

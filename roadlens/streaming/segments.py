@@ -1,23 +1,68 @@
-"""Tables kept as one Parquet segment per micro-batch."""
+"""Tables kept as one Parquet segment per micro-batch, with optional snapshots.
+
+Layout under a table folder: ``kind=batch/epoch=<n>/`` holds what micro-batch ``n`` wrote;
+``kind=snapshot/epoch=<n>/`` holds the table folded through batch ``n``. Readers take the
+newest snapshot and the batches after it; both are partition filters, so older segments are
+pruned rather than read. Nothing is deleted.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPOCH = "epoch"
+KIND = "kind"
 
 
 def write_segment(df: DataFrame, table_path: str, epoch_id: int) -> None:
     """Write (or rewrite, on replay) the segment of one micro-batch."""
-    df.write.mode("overwrite").parquet(f"{table_path}/{EPOCH}={int(epoch_id):012d}")
+    df.write.mode("overwrite").parquet(f"{table_path}/{KIND}=batch/{EPOCH}={int(epoch_id):012d}")
+
+
+def _with_layout(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(KIND, T.StringType()), T.StructField(EPOCH, T.LongType())])
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    """The batch number the newest snapshot folds through, or None without a snapshot."""
+    try:
+        marks = spark.read.option("basePath", table_path).parquet(f"{table_path}/{KIND}=snapshot")
+    except AnalysisException:
+        return None
+    row = marks.agg(F.max(F.col(EPOCH).cast("long")).alias("e")).first()
+    return row["e"] if row else None
+
+
+def read_segments(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot and every batch segment after it, with ``kind`` and ``epoch``."""
+    try:
+        rows = spark.read.schema(_with_layout(schema)).option("basePath", table_path).parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], _with_layout(schema))
+    through = latest_snapshot(spark, table_path)
+    if through is None:
+        return rows.where(F.col(KIND) == "batch")
+    return rows.where(
+        ((F.col(KIND) == "batch") & (F.col(EPOCH) > F.lit(through)))
+        | ((F.col(KIND) == "snapshot") & (F.col(EPOCH) == F.lit(through)))
+    )
 
 
-def read_segments(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """All segments with their ``epoch`` number."""
-    reader = spark.read
-    if schema is not None:
-        from pyspark.sql import types as T
+def compact(spark: SparkSession, table_path: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold the snapshot and batches seen so far into a new snapshot; returns its batch number.
 
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
-    return reader.option("basePath", table_path).parquet(table_path).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+    ``fold`` turns segment rows, which carry their ``epoch``, into the table's rows (for example
+    the latest row per key). Run it between stream runs; batches written later stay readable.
+    """
+    segments = read_segments(spark, table_path, schema)
+    top = segments.agg(F.max(EPOCH).alias("e")).first()["e"]
+    if top is None:
+        return None
+    folded = fold(segments.where(F.col(EPOCH) <= F.lit(top)).drop(KIND))
+    folded.write.mode("overwrite").parquet(f"{table_path}/{KIND}=snapshot/{EPOCH}={int(top):012d}")
+    return int(top)
