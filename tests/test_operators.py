@@ -217,3 +217,14 @@ def test_consecutive_versions_with_one_hot_key(spark):
     got = sorted((r.k, r.n, r._old_n) for r in prev.collect())
     expect = sorted([("hot", i, i - 1) for i in range(1, 400)] + [("cold", 1, 1)])
     assert got == expect
+
+
+def test_value_text_matches_shortest_round_trip(spark):
+    from pyspark.sql import types as T
+
+    values = [0.1 + 0.2, 593217.0, 1e7, 12345678.5, 1.5e-5, -0.000123, 0.0, -2.0, 54.953845, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(merge.value_text("x", T.DoubleType()).alias("t")).collect()]
+    expect = [None if v is None else (repr(v) if "e" not in repr(v) else format(v, "f").rstrip("0")) for v in values]
+    expect = [e + "0" if e is not None and e.endswith(".") else e for e in expect]
+    assert got == expect
