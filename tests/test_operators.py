@@ -228,3 +228,11 @@ def test_value_text_matches_shortest_round_trip(spark):
     expect = [None if v is None else (repr(v) if "e" not in repr(v) else format(v, "f").rstrip("0")) for v in values]
     expect = [e + "0" if e is not None and e.endswith(".") else e for e in expect]
     assert got == expect
+
+
+def test_sorted_rank_is_a_total_order(spark):
+    from roadlens.operators.aggregate import sorted_rank
+
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("v")).repartition(7)
+    ranked = sorted_rank(df, [F.desc("v")]).collect()
+    assert sorted((r._rank, r.v) for r in ranked) == [(i, 4999 - i) for i in range(5000)]
