@@ -116,6 +116,23 @@ def severity_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("accidents") / total)
 
 
+def casualty_rate_by_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accidents, casualties and casualties per accident by first road class and
+    urban or rural area; rows with either value null or missing are left out."""
+    cur = current_rows(accidents(spark, data_dir))
+    keep = cur.where(
+        F.col("first_road_class").isNotNull()
+        & F.col("urban_or_rural_area").isNotNull()
+        & ~F.col("first_road_class").contains(MISSING_TEXT)
+        & ~F.col("urban_or_rural_area").contains(MISSING_TEXT)
+    )
+    out = keep.groupBy("first_road_class", "urban_or_rural_area").agg(
+        F.count("*").alias("accidents"),
+        F.coalesce(F.sum("number_of_casualties"), F.lit(0)).cast("long").alias("casualties"),
+    )
+    return out.withColumn("casualties_per_accident", F.col("casualties") / F.col("accidents"))
+
+
 def monthly_severity_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents and casualties by district, month and severity."""
     cur = replace_authority_aliases(current_rows(accidents(spark, data_dir)))
@@ -201,3 +218,11 @@ g AS (SELECT speed_limit, accident_severity, count(*) AS accidents, CAST(coalesc
   FROM c WHERE speed_limit IS NOT NULL AND accident_severity IS NOT NULL AND strpos(accident_severity, 'missing') = 0
   GROUP BY speed_limit, accident_severity)
 SELECT *, accidents / sum(accidents) OVER (PARTITION BY speed_limit) AS share FROM g"""
+
+CASUALTY_RATE_BY_ROAD_CLASS_SQL = f"""WITH c AS ({_CURRENT_SQL})
+SELECT first_road_class, urban_or_rural_area, count(*) AS accidents,
+  CAST(coalesce(sum(number_of_casualties), 0) AS BIGINT) AS casualties,
+  CAST(coalesce(sum(number_of_casualties), 0) AS DOUBLE) / count(*) AS casualties_per_accident
+FROM c WHERE first_road_class IS NOT NULL AND urban_or_rural_area IS NOT NULL
+  AND strpos(first_road_class, 'missing') = 0 AND strpos(urban_or_rural_area, 'missing') = 0
+GROUP BY first_road_class, urban_or_rural_area"""
