@@ -98,25 +98,6 @@ def decode(df: DataFrame, col: str, dicts: DataFrame, feature: str | None = None
     return coded.join(sized_lookup(lookup), on=code_col, how="inner")
 
 
-def column_labels(df: DataFrame, cols: Iterable[str], max_labels: int = MAX_INDICATOR_LABELS) -> dict[str, list[str]]:
-    """Distinct non-null labels of each column, sorted; fails when a column has too many.
-
-    The label counts are checked before any label is brought to the driver.
-    """
-    cols = list(cols)
-    labels = unpivot_labels(df, cols).distinct().persist()
-    counts = {r["feature"]: r["count"] for r in labels.groupBy("feature").count().collect()}
-    for c, n in counts.items():
-        if n > max_labels:
-            labels.unpersist()
-            raise ValueError(f"{c} has {n} labels, more than {max_labels} indicators")
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in labels.collect():
-        out[r["feature"]].append(r["label"])
-    labels.unpersist()
-    return {c: sorted(v) for c, v in out.items()}
-
-
 def indicator_names(labels: dict[str, list[str]]) -> list[str]:
     """Indicator column names ``<column>_<label>``; rejects names that collide."""
     names = [f"{c}_{label}" for c, ls in labels.items() for label in ls]
