@@ -131,6 +131,12 @@ def compare_columns(df: DataFrame, left: str, right: str, sep: str = " , ") -> D
     )
 
 
+def reshape_columns(df: DataFrame, drop: Iterable[str] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Drop columns, then rename others (``{old: new}``)."""
+    out = df.drop(*list(drop))
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
 def select_categorical(df: DataFrame) -> list[tuple[str, int]]:
     """Names and 1-based positions of the columns that are neither numeric nor boolean."""
     return [

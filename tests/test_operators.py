@@ -236,3 +236,22 @@ def test_sorted_rank_is_a_total_order(spark):
     df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("v")).repartition(7)
     ranked = sorted_rank(df, [F.desc("v")]).collect()
     assert sorted((r._rank, r.v) for r in ranked) == [(i, 4999 - i) for i in range(5000)]
+
+
+def test_strict_and_lenient_numeric_cast(spark):
+    df = spark.createDataFrame([("12",), ("-1",), (None,), ("0.5",)], "n string")
+    assert [r.n for r in cleaning.cast_numeric(df, ["n"]).collect()] == [12.0, -1.0, None, 0.5]
+    bad = spark.createDataFrame([("12",), ("class C road",)], "n string")
+    assert [r.n for r in cleaning.cast_numeric(bad, ["n"], strict=False).collect()] == [12.0, None]
+    with pytest.raises(Exception):
+        cleaning.cast_numeric(bad, ["n"]).collect()
+
+
+def test_fill_mean_truncates(spark):
+    df = spark.createDataFrame([("City of Bristol", 460), ("Northampton", 250), ("Mid Devon", 98), ("Nowhere", None)], "d string, p long")
+    assert [r.p for r in impute.fill_mean(df, "p").collect()] == [460, 250, 98, 269]
+
+
+def test_reshape_columns(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert cleaning.reshape_columns(df, drop=["b"], rename={"c": "z"}).columns == ["a", "z"]
