@@ -133,6 +133,23 @@ def casualty_rate_by_road_class(spark: SparkSession, data_dir: str) -> DataFrame
     return out.withColumn("casualties_per_accident", F.col("casualties") / F.col("accidents"))
 
 
+CONDITION_COLUMNS = ("light_conditions", "weather_conditions", "road_surface_conditions")
+
+
+def casualties_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accidents, casualties and casualties per accident for each combination of light,
+    weather and surface conditions; rows with any of them null or missing are left out."""
+    cur = current_rows(accidents(spark, data_dir))
+    known = F.lit(True)
+    for c in CONDITION_COLUMNS:
+        known = known & F.col(c).isNotNull() & ~F.col(c).contains(MISSING_TEXT)
+    out = cur.where(known).groupBy(*CONDITION_COLUMNS).agg(
+        F.count("*").alias("accidents"),
+        F.coalesce(F.sum("number_of_casualties"), F.lit(0)).cast("long").alias("casualties"),
+    )
+    return out.withColumn("casualties_per_accident", F.col("casualties") / F.col("accidents"))
+
+
 def monthly_severity_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents and casualties by district, month and severity."""
     cur = replace_authority_aliases(current_rows(accidents(spark, data_dir)))
@@ -226,3 +243,12 @@ SELECT first_road_class, urban_or_rural_area, count(*) AS accidents,
 FROM c WHERE first_road_class IS NOT NULL AND urban_or_rural_area IS NOT NULL
   AND strpos(first_road_class, 'missing') = 0 AND strpos(urban_or_rural_area, 'missing') = 0
 GROUP BY first_road_class, urban_or_rural_area"""
+
+CASUALTIES_BY_CONDITIONS_SQL = f"""WITH c AS ({_CURRENT_SQL})
+SELECT light_conditions, weather_conditions, road_surface_conditions, count(*) AS accidents,
+  CAST(coalesce(sum(number_of_casualties), 0) AS BIGINT) AS casualties,
+  CAST(coalesce(sum(number_of_casualties), 0) AS DOUBLE) / count(*) AS casualties_per_accident
+FROM c WHERE light_conditions IS NOT NULL AND weather_conditions IS NOT NULL AND road_surface_conditions IS NOT NULL
+  AND strpos(light_conditions, 'missing') = 0 AND strpos(weather_conditions, 'missing') = 0
+  AND strpos(road_surface_conditions, 'missing') = 0
+GROUP BY light_conditions, weather_conditions, road_surface_conditions"""
