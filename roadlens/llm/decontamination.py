@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import stored
-from roadlens.llm.words import PLAIN_WORDS, hashed_words, mix
+from roadlens.llm.words import PLAIN_WORDS, hashed_words, mix, slices
 
 SHINGLE = 3
 # Characters of benchmark text that are searched for at a time, and so broadcast, at most.
@@ -127,7 +127,7 @@ class WindowIndex:
 def _counter(index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, flags = np.zeros(len(index.value.shingles), np.int64), index.value.flags(index.value.shingles)
-        for batch in batches:
+        for batch in slices(batches, 0):
             total += index.value.count(hashed_words(batch.column(0), PLAIN_WORDS).hashes, flags)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["shingle", "n"])
@@ -140,7 +140,7 @@ def _searcher(index, all_rows: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, flags = index.value, index.value.flags(index.value.keys)
-        for batch in batches:
+        for batch in slices(batches, 2):
             words = hashed_words(batch.column(2), PLAIN_WORDS)
             text, start, window = known.search(words.hashes, words.bounds, flags)
             order = np.lexsort([start, text])

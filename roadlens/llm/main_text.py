@@ -130,8 +130,11 @@ def _within(node: Element | None, top: Element) -> bool:
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, two line feeds apart; empty if the page has none."""
+    html = html or ""
+    if html.rfind("<!--") > html.rfind("-->"):  # a comment without an end takes the rest
+        html = html[: html.rfind("<!--")]
     reader = PageReader()
-    reader.feed(html or "")
+    reader.feed(html)
     reader.close()
     reader.end_block()
     blocks = [b for b in reader.blocks if not b[2].around]

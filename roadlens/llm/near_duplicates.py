@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import components, small_side, stored
-from roadlens.llm.words import SPACED_WORDS, hashed_words, mix, shingles
+from roadlens.llm.words import SPACED_WORDS, hashed_words, mix, shingles, slices
 
 CHUNKS, CHUNK, ERRORS = 8, 6, 1
 # Shingles compared in one task at a time.
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 400_000
 _LEFT_OUT = [c for c in combinations(range(CHUNK), ERRORS)]
 _FACTORS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -55,7 +55,7 @@ def _sketch(size: int):
         return np.concatenate(out).view(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             n, one, two, found = [], [], [], []
             for s in _sets(batch.column(1), size):
                 n.append(len(s))
@@ -73,11 +73,8 @@ def _full_sets(size: int):
     """Replace the text by the bytes of its shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = [batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] != "text"]
-            names = [x for x in batch.schema.names if x != "text"]
-            text = batch.column(batch.schema.names.index("text"))
-            yield pa.RecordBatch.from_arrays([*rest, pa.array([s.tobytes() for s in _sets(text, size)], pa.binary())], [*names, "shingles"])
+        for batch in slices(batches, 1):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in _sets(batch.column(1), size)], pa.binary())], ["doc_id", "shingles"])
 
     return run
 
@@ -163,7 +160,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("component").alias("cluster"), F.max("n_shingles").alias("n"))
     sized = stored(sized, "members")
     blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    bins = int(sized.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES * 2 + 12
+    bins = int(sized.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES * 4 + 48
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     members = sized.join(blocks, "cluster").withColumn("block", block).withColumn("other", other).select(

@@ -101,7 +101,7 @@ def train(labelled: DataFrame, texts: DataFrame, prior: float | None = None, mos
             found = features(batch.column(1)).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], ["good", "features"])
 
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("good", "text").mapInArrow(run, "good boolean, features binary").toArrow()
+    rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text").mapInArrow(run, "good boolean, features binary").toArrow()
     is_good = rows["good"].to_numpy()
     if not is_good.any() or is_good.all():
         return None

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.training import adam, bounded, fold, logistic
-from roadlens.llm.words import PLAIN_WORDS, hashed_words, text_buffer
+from roadlens.llm.words import PLAIN_WORDS, hashed_words, slices, text_buffer
 
 # A word is described by itself and by its first bytes, which it shares with its inflections.
 HEADS = (4, 5, 6, 7)
@@ -99,13 +99,13 @@ def train(labelled: DataFrame, texts: DataFrame, most: int = TRAINING_ROWS) -> n
         chosen = chosen.unionByName(bounded(kind, most, F.col("doc_id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             found = sentences(batch.column(1))
             at = np.searchsorted(found.text[found.sentence], np.arange(batch.num_rows + 1)) if len(found.text) else np.zeros(batch.num_rows + 1, int)
             rows = [(found.features[a:b].tobytes(), found.sentence[a:b].astype(np.int32).tobytes()) for a, b in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1))], ["label", "features", "sentence"])
 
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(run, "label int, features binary, sentence binary").toArrow()
+    rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(run, "label int, features binary, sentence binary").toArrow()
     toxic = rows["label"].to_numpy() == 1
     if not toxic.any() or toxic.all():
         return None
@@ -128,18 +128,16 @@ def score_toxicity(docs: DataFrame, model: np.ndarray | None) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(None if model is None else model.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                score, bad = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
-                if sent.value is not None:
-                    found = sentences(batch.column(1))
-                    z = sentence_scores(found, sent.value)
-                    score = np.clip(noisy_or(z, found.text, batch.num_rows), 0, 1)
-                    first = np.searchsorted(found.text, np.arange(batch.num_rows))
-                    for i in np.flatnonzero(z >= 0).tolist():
-                        bad[found.text[i]].append(i - int(first[found.text[i]]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64()), pa.array(bad, pa.list_(pa.int32()))], ["doc_id", "score", "sentences"])
+        for batch in slices(batches, 1):
+            score, bad = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
+            if sent.value is not None:
+                found = sentences(batch.column(1))
+                z = sentence_scores(found, sent.value)
+                score = np.clip(noisy_or(z, found.text, batch.num_rows), 0, 1)
+                first = np.searchsorted(found.text, np.arange(batch.num_rows))
+                for i in np.flatnonzero(z >= 0).tolist():
+                    bad[found.text[i]].append(i - int(first[found.text[i]]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64()), pa.array(bad, pa.list_(pa.int32()))], ["doc_id", "score", "sentences"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double, sentences array<int>")

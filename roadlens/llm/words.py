@@ -9,7 +9,7 @@ whatever the length of a text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -81,6 +81,17 @@ def _pieces(data: bytes, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one row, to bound a task's memory."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class Words(NamedTuple):
     """All words of all texts in order."""
 
