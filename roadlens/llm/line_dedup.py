@@ -35,7 +35,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc
     as they are, a null site doesn't count as one, and repeated rows are treated alike.
     """
     text = F.col(text_col)
-    line = F.transform(F.split(text, "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\t\r]", " ")))
+    line = F.transform(F.split(text, "\n", -1), lambda x: F.btrim(x, F.lit(" \t\r")))
     keys = [F.col(id_col).alias("_id"), F.xxhash64(text).alias("_text")]
     cut = docs.where(text != "").select(*keys, F.col(site_col).alias("site"), F.posexplode(line).alias("at", "line"))
     lines = stored(cut.where("line <> ''").select("_id", "_text", "site", "at", F.length("line").alias("chars"), F.xxhash64("line").alias("line")), "lines")
