@@ -23,7 +23,7 @@ from roadlens.llm.words import PLAIN_WORDS, hashed_words, slices, text_buffer
 HEADS = (4, 5, 6, 7)
 _BITS = 20
 # Toxic documents, and as many others, that a model is fitted on at most.
-TRAINING_ROWS = 2500
+TRAINING_ROWS = 2000
 _ENDS = bytes(46 if chr(b) in ".!?\n" else 32 for b in range(256))
 
 
