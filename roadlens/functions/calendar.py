@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from roadlens.config import WEEKEND_DAYS
 
 # Day-first date with one or two digits for day and month.
-DAYFIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAYFIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Time of day H:MM or HH:MM, hour 0-23.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from roadlens.config import MISSING_TEXT
 
 # A decimal number: optional sign, digits, optional fractional part. No spaces, no exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # An integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Leading or trailing white space, Unicode-aware (trim() removes only the space character).
-EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -72,11 +72,6 @@ def drop_missing(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.na.drop(how="any", subset=list(cols))
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep the rows where ``predicate`` holds."""
-    return df.where(predicate)
-
-
 def invalid_numbers(df: DataFrame, cols: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """One row per (row, column) whose non-null text is not a decimal number: the columns in
     ``keep``, then ``column`` and ``value``. An empty result means a strict cast succeeds."""

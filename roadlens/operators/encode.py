@@ -10,15 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.config import BROADCAST_ROW_LIMIT
 from roadlens.operators.fitted import sized_lookup
 
-# Most labels a column may have for its indicators to be generated.
-MAX_INDICATOR_LABELS = 10_000
-
 
 def unpivot_labels(df: DataFrame, cols: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Long form ``(keep..., feature, label)`` of the given string columns, nulls dropped."""
@@ -44,26 +41,13 @@ def dictionary_from_counts(counts: DataFrame, cols: Iterable[str] | None = None)
     return counts.select("feature", (F.row_number().over(w) - 1).cast("int").alias("code"), "label")
 
 
-def labels_from_counts(counts: DataFrame, cols: Iterable[str], top_k: dict[str, int] | None = None,
-                       max_labels: int = MAX_INDICATOR_LABELS) -> dict[str, list[str]]:
-    """Indicator labels per column from a :func:`label_counts` table: all labels, sorted, or the
-    ``top_k[col]`` commonest (ties by label). At most ``max_labels + 1`` labels of a column reach
-    the driver, and a column with more than ``max_labels`` fails."""
-    cols = list(cols)
-    top_k = top_k or {}
-    counts = counts.where(F.col("feature").isin(*cols))
+def indicator_labels(counts: DataFrame, top_k: int | None = None) -> DataFrame:
+    """The labels that get an indicator, as ``(feature, label)``, from a :func:`label_counts` table:
+    all of them, or the ``top_k`` commonest of each feature (ties by label)."""
+    if top_k is None:
+        return counts.select("feature", "label")
     w = Window.partitionBy("feature").orderBy(F.desc("count"), F.asc("label"))
-    ranked = counts.withColumns({"_r": F.row_number().over(w), "_n": F.count("*").over(Window.partitionBy("feature"))})
-    keep = F.lit(False)
-    for c in cols:
-        limit = top_k.get(c, max_labels + 1)
-        keep = keep | ((F.col("feature") == c) & (F.col("_r") <= limit))
-    out: dict[str, list] = {c: [] for c in cols}
-    for r in ranked.where(keep).collect():
-        if r["feature"] not in top_k and r["_n"] > max_labels:
-            raise ValueError(f"{r['feature']} has {r['_n']} labels, more than {max_labels} indicators")
-        out[r["feature"]].append((r["_r"], r["label"]))
-    return {c: [label for _, label in sorted(v)] if c in top_k else sorted(label for _, label in v) for c, v in out.items()}
+    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_k).select("feature", "label")
 
 
 def build_dictionary(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -98,45 +82,27 @@ def decode(df: DataFrame, col: str, dicts: DataFrame, feature: str | None = None
     return coded.join(sized_lookup(lookup), on=code_col, how="inner")
 
 
-def indicator_names(labels: dict[str, list[str]]) -> list[str]:
-    """Indicator column names ``<column>_<label>``; rejects names that collide."""
-    names = [f"{c}_{label}" for c, ls in labels.items() for label in ls]
-    if len(set(names)) != len(names) or len({n.lower() for n in names}) != len(names):
-        raise ValueError("indicator names collide")
-    return names
-
-
-def one_hot(df: DataFrame, labels: dict[str, list[str]], drop_source: bool = True) -> DataFrame:
-    """Wide form: one 0/1 column ``<column>_<label>`` per label; null values give all zeros."""
-    indicator_names(labels)
-    new = {f"{c}_{label}": F.when(F.col(c) == F.lit(label), 1).otherwise(0) for c, ls in labels.items() for label in ls}
-    out = df.withColumns(new)
-    return out.drop(*labels.keys()) if drop_source else out
-
-
-def one_hot_long(df: DataFrame, labels: dict[str, list[str]], keep: Sequence[str]) -> DataFrame:
-    """Long form of :func:`one_hot`: one row per input row and indicator, ``(keep..., indicator, value)``."""
-    cells = [
-        F.struct(F.lit(f"{c}_{label}").alias("indicator"), F.when(F.col(c) == F.lit(label), 1).otherwise(0).alias("value"))
-        for c, ls in labels.items()
-        for label in ls
-    ]
-    if not cells:
-        return df.select(*keep, F.lit(None).cast("string").alias("indicator"), F.lit(None).cast("int").alias("value")).limit(0)
-    return df.select(*keep, F.explode(F.array(*cells)).alias("_c")).select(*keep, "_c.indicator", "_c.value")
-
-
-def top_labels(df: DataFrame, col: str, k: int) -> list[str]:
-    """The k commonest non-null labels of a column, ties by label ascending."""
-    rows = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .count()
-        .orderBy(F.desc("count"), F.asc(col))
-        .limit(k)
-        .collect()
-    )
-    return [r[col] for r in rows]
+def indicators(labels: Iterable[str], top: dict[str, list[str]]) -> Column:
+    """The names ``<column>_<label>`` of a row's indicators that are 1, sorted.
+
+    ``labels`` are columns with an indicator for every label, ``top`` those with an indicator
+    for some labels only.
+    """
+    name = lambda c: F.concat(F.lit(f"{c}_"), F.col(c))
+    names = [name(c) for c in labels] + [F.when(F.col(c).isin(*found), name(c)) for c, found in top.items()]
+    return F.sort_array(F.filter(F.array(*names), lambda x: x.isNotNull()))
+
+
+def one_hot_long(df: DataFrame, cols: Iterable[str], labels: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per input row and indicator of ``cols``: ``(keep..., indicator, value)``.
+
+    The columns' values are joined with the table of labels on the column's name, so the number
+    of labels has no limit.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("_value")) for c in cols]))
+    long = df.select(*keep, cells.alias("_c")).select(*keep, "_c.*").join(sized_lookup(labels), "feature")
+    value = F.coalesce((F.col("_value") == F.col("label")).cast("int"), F.lit(0))
+    return long.select(*keep, F.concat("feature", F.lit("_"), "label").alias("indicator"), value.alias("value"))
 
 
 def stack_lookups(dicts: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.config import BROADCAST_ROW_LIMIT
+from roadlens.session import stored
 
 
 def scalars(df: DataFrame, exprs: Mapping[str, Column]) -> dict:
@@ -24,26 +24,12 @@ def scalars(df: DataFrame, exprs: Mapping[str, Column]) -> dict:
 
 
 def sized_lookup(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Persist a fitted lookup table, count it, and mark it for broadcast when it is small.
+    """Store a fitted lookup table, count it, and mark it for broadcast when it is small.
 
     The count is an action on the (already aggregated) lookup, not on the facts.
     """
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    if table.count() <= max_rows:
-        return F.broadcast(table)
-    return table
-
-
-def sized_lookups(tables: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
-    """:func:`sized_lookup` for several lookup tables, counted together in one job."""
-    if not tables:
-        return []
-    tables = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in tables]
-    counts = tables[0].select(F.lit(0).alias("_t"))
-    for i, t in enumerate(tables[1:], start=1):
-        counts = counts.unionByName(t.select(F.lit(i).alias("_t")))
-    sizes = {r["_t"]: r["count"] for r in counts.groupBy("_t").count().collect()}
-    return [F.broadcast(t) if sizes.get(i, 0) <= max_rows else t for i, t in enumerate(tables)]
+    table = stored(table, "lookup")
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def lookup_join(

@@ -3,6 +3,8 @@ corrections between versions, and reports over the current rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from roadlens.operators.cleaning import replace_authority_aliases
 from roadlens.plans import sql_parts
 from roadlens.plans.common import ROW_ID, accidents
 from roadlens.schema import ACCIDENT_COLUMNS
+from roadlens.session import new_work_path, stored
 
 
 def _subset(df: DataFrame) -> list[str]:
@@ -48,25 +51,27 @@ def reloaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.reloaded_positions(accidents(spark, data_dir), *LOAD_ORDER)
 
 
-def current_rows(df: DataFrame) -> DataFrame:
-    """The latest delivered row of each key."""
+def current_rows(df: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
+    """The latest delivered row of each key; only ``cols`` of it when they are given."""
+    if cols:
+        df = df.select(*dict.fromkeys([KEY, *LOAD_ORDER, *cols]))
     return merge.latest_per_key(df, KEY, LOAD_ORDER)
 
 
-def merge_accident_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery files upserted into one current table, one row per accident key."""
-    return current_rows(accidents(spark, data_dir))
-
-
 def store_current_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the current table (one row per accident key) to ``path``, replacing what was
     there, and return it as stored. Rows are clustered by key in the files, so re-running over
     the same deliveries gives the same table."""
-    current = merge_accident_batches(spark, data_dir)
+    current = current_rows(accidents(spark, data_dir))
     current.repartition(KEY).sortWithinPartitions(KEY).write.mode("overwrite").parquet(path)
     return spark.read.schema(current.schema).parquet(path)
 
 
+def merge_accident_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery files upserted into one stored table, one row per accident key."""
+    return store_current_table(spark, data_dir, new_work_path(spark, "current"))
+
+
 def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-by-field changes between consecutive versions of each resent key."""
     return merge.correction_log(accidents(spark, data_dir), KEY, LOAD_ORDER)
@@ -87,9 +92,10 @@ def most_common_year(df: DataFrame) -> int | None:
 
 def late_reported_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file, its current rows and how many of them date from before the reporting year."""
-    cur = current_rows(accidents(spark, data_dir)).select(
+    cur = current_rows(accidents(spark, data_dir), ["accident_year", "date"]).select(
         "source_file", "accident_year", parse_date_dayfirst("date").alias("_date")
-    ).persist()
+    )
+    cur = stored(cur, "current")
     year = most_common_year(cur)
     early = F.year("_date") < F.lit(year) if year is not None else F.lit(False)
     out = cur.groupBy("source_file").agg(
@@ -103,7 +109,7 @@ def late_reported_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents and casualties by speed limit and severity, with each severity's share
     of the accidents at that speed limit."""
-    cur = current_rows(accidents(spark, data_dir)).where(
+    cur = current_rows(accidents(spark, data_dir), ["speed_limit", "accident_severity", "number_of_casualties"]).where(
         F.col("speed_limit").isNotNull()
         & F.col("accident_severity").isNotNull()
         & ~F.col("accident_severity").contains(MISSING_TEXT)
@@ -119,7 +125,7 @@ def severity_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def casualty_rate_by_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents, casualties and casualties per accident by first road class and
     urban or rural area; rows with either value null or missing are left out."""
-    cur = current_rows(accidents(spark, data_dir))
+    cur = current_rows(accidents(spark, data_dir), ["first_road_class", "urban_or_rural_area", "number_of_casualties"])
     keep = cur.where(
         F.col("first_road_class").isNotNull()
         & F.col("urban_or_rural_area").isNotNull()
@@ -139,7 +145,7 @@ CONDITION_COLUMNS = ("light_conditions", "weather_conditions", "road_surface_con
 def casualties_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents, casualties and casualties per accident for each combination of light,
     weather and surface conditions; rows with any of them null or missing are left out."""
-    cur = current_rows(accidents(spark, data_dir))
+    cur = current_rows(accidents(spark, data_dir), [*CONDITION_COLUMNS, "number_of_casualties"])
     known = F.lit(True)
     for c in CONDITION_COLUMNS:
         known = known & F.col(c).isNotNull() & ~F.col(c).contains(MISSING_TEXT)
@@ -152,7 +158,8 @@ def casualties_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_severity_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accidents and casualties by district, month and severity."""
-    cur = replace_authority_aliases(current_rows(accidents(spark, data_dir)))
+    wanted = ["local_authority_district", "date", "accident_severity", "number_of_casualties"]
+    cur = replace_authority_aliases(current_rows(accidents(spark, data_dir), wanted))
     cols = {
         "local_authority_district": F.col("local_authority_district"),
         "month": month_of_year(parse_date_dayfirst("date")),

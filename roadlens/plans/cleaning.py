@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.config import AUTHORITY_COLUMNS, LSOA_SENTINEL, MISSING_TEXT, REQUIRED_COLUMNS
 from roadlens.operators import cleaning as ops
 from roadlens.plans import sql_parts
+from roadlens.sources.tables import read_table
 from roadlens.plans.common import ROW_ID, accidents
 from roadlens.schema import ACCIDENT_FIELDS
 from pyspark.sql import types as T
@@ -93,7 +94,7 @@ def district_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident table's columns that are neither numeric nor boolean, with positions."""
-    rows = ops.select_categorical(accidents(spark, data_dir))
+    rows = ops.select_categorical(read_table(spark, data_dir, "accidents"))
     return spark.createDataFrame(rows, "column_name string, position int")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.config import LOAD_ORDER
 from roadlens.operators.cleaning import null_containing
+from roadlens.session import new_work_path
 from roadlens.sources.tables import read_accidents
 
 # Columns that identify an accident row in outputs: its load position and key.
@@ -20,3 +21,12 @@ def accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_as_null(df: DataFrame, cols) -> DataFrame:
     """Treat missing text as null in the given string columns."""
     return null_containing(df, cols=list(cols))
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a table of the session catalog, replacing an earlier one, and return it as stored."""
+    if "." in name:
+        raise ValueError("table names must not contain a dot")
+    path = new_work_path(df.sparkSession, "tables")
+    df.write.mode("overwrite").option("path", f"{path}/{name}").saveAsTable(name)
+    return df.sparkSession.table(name)

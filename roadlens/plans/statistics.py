@@ -11,6 +11,7 @@ from roadlens.operators import numeric
 from roadlens.operators.fitted import sized_lookup
 from roadlens.plans import sql_parts
 from roadlens.plans.common import ROW_ID, accidents
+from roadlens.session import stored
 
 QUANTILE_LEVELS = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -99,9 +100,9 @@ def approx_incidents_by_district(spark: SparkSession, data_dir: str) -> DataFram
     districts only, so small counts are exact.
     """
     df = accidents(spark, data_dir).where(F.col("local_authority_district").isNotNull())
-    est = df.groupBy("local_authority_district").agg(
+    est = stored(df.groupBy("local_authority_district").agg(
         F.count("*").alias("rows"), F.approx_count_distinct("accident_index", 0.01).alias("approx")
-    ).persist()
+    ), "estimates")
     small = est.where(F.col("approx") < EXACT_DISTINCT_BELOW).select("local_authority_district")
     exact = (
         df.join(sized_lookup(small), "local_authority_district", "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing, skew-join
 # splitting and broadcast conversion), ANSI semantics and a fixed session time zone.
@@ -45,3 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/roadlens-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Later steps start from these files and read only the columns they need. Nothing stays
+    cached, so a later run over changed inputs never meets old rows.
+    """
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

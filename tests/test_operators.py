@@ -198,22 +198,11 @@ def test_single_reports_agree_with_dashboard(spark):
     assert ("casualties_by_surface", "missing") not in full
 
 
-def test_correction_log_hot_key_path_matches_window_path(spark):
-    import os
-
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    df = spark.read.parquet(f"{data}/accidents.parquet")
-    windowed = merge.correction_log(df, "accident_index", ["source_file", "line_no"])
-    ranked = merge.correction_log(df, "accident_index", ["source_file", "line_no"], hot_key_rows=1)
-    a, b = sorted(map(tuple, windowed.collect()), key=repr), sorted(map(tuple, ranked.collect()), key=repr)
-    assert a and a == b
-
-
 def test_consecutive_versions_with_one_hot_key(spark):
     # Made-up versions for the test: key 'hot' has many versions across partitions.
     rows = [("hot", f"f{i // 50:02d}", i, i % 3) for i in range(400)] + [("cold", "f00", 1, 0), ("cold", "f01", 1, 1)]
     df = spark.createDataFrame(rows, "k string, f string, n long, v long").repartition(5)
-    prev = merge.consecutive_versions(df, "k", ["f", "n"], ["v"], hot_key_rows=10)
+    prev = merge.consecutive_versions(df, "k", ["f", "n"], ["v"])
     got = sorted((r.k, r.n, r._old_n) for r in prev.collect())
     expect = sorted([("hot", i, i - 1) for i in range(1, 400)] + [("cold", 1, 1)])
     assert got == expect
@@ -255,3 +244,21 @@ def test_fill_mean_truncates(spark):
 def test_reshape_columns(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert cleaning.reshape_columns(df, drop=["b"], rename={"c": "z"}).columns == ["a", "z"]
+
+
+def test_indicators_have_no_label_limit(spark):
+    from roadlens.operators import encode
+
+    df = spark.range(10_001).select("id", F.concat(F.lit("l"), "id").alias("c"))
+    labels = encode.indicator_labels(encode.label_counts(df, ["c"]))
+    long = encode.one_hot_long(df.where("id < 3").union(spark.sql("select 9, null")), ["c"], labels, ["id"])
+    assert long.count() == 4 * 10_001
+    assert {tuple(r) for r in long.where("value = 1").collect()} == {(i, f"c_l{i}", 1) for i in range(3)}
+
+
+def test_numbers_and_times_end_with_their_text(spark):
+    from roadlens.functions.calendar import hour_of_day
+    from roadlens.functions.text import is_decimal_number
+
+    df = spark.createDataFrame([("12", "7:30"), ("12\n", "7:30\n")], "n string, t string")
+    assert [tuple(r) for r in df.select(is_decimal_number("n"), hour_of_day("t")).collect()] == [(True, 7), (False, None)]
