@@ -12,7 +12,8 @@ from roadlens.llm.line_dedup import remove_shared_lines
 from roadlens.llm.mixing import mix_documents
 from roadlens.llm.near_duplicates import near_duplicates
 from roadlens.llm.quality_classifier import GOOD, labelled_model, quality_score
-from roadlens.llm.tables import small_side, stored
+from roadlens.llm.tables import small_side
+from roadlens.session import stored
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import small_side, stored
+from roadlens.llm.tables import small_side
+from roadlens.session import stored
 
 # Relative standard error of a sketch; estimates within four of them of the limit are counted.
 SKETCH_ERROR = 0.15

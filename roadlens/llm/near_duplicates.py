@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import components, small_side, stored
+from roadlens.llm.tables import components, small_side
 from roadlens.llm.words import SPACED_WORDS, hashed_words, mix, shingles, slices
+from roadlens.session import stored
 
 CHUNKS, CHUNK, ERRORS = 8, 6, 1
 # Shingles compared in one task at a time.

@@ -1,26 +1,16 @@
-"""Shared steps: stored intermediate tables, size-checked broadcasts, connected components."""
+"""Shared steps: size-checked broadcasts and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import new_work_path
+from roadlens.session import stored
 
 # Rows of a few numbers each: at most some 32 MB in memory.
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Later steps start from the files, so a lost executor never makes them repeat the work.
-    """
-    path = new_work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table of few columns for broadcast if it is small enough, else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
