@@ -34,7 +34,7 @@ PAIRS = KINDS * KINDS
 REPEATS, LENGTHS = 11, 16
 SIZE = PAIRS + REPEATS + LENGTHS
 # Texts of each kind, positive and unlabelled, that a model is fitted on at most.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 8000
 # Texts with at least this score pass as good.
 GOOD = 0.3
 
@@ -56,11 +56,12 @@ def features(column: pa.Array) -> np.ndarray:
     return np.sqrt(out, out=out)
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float = 1e-5, steps: int = 40) -> np.ndarray:
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float = 1e-5, steps: int = 40, slack: float = 0.02) -> np.ndarray:
     """Weights, the bias last, that minimise the non-negative risk with a logistic loss.
 
     With that loss the risk is convex, so Newton steps find its minimum. A step is shortened
-    until the risk doesn't rise and the part for bad texts stays at zero or above.
+    until the risk doesn't rise and the part for bad texts stays at zero or above, within the
+    ``slack`` that estimates from a few thousand texts need.
     """
     one = lambda x: np.column_stack([x, np.ones(len(x))])
     u, mean = one(unlabelled), one(positive).mean(axis=0)
@@ -76,7 +77,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float
         slope = q @ u / len(u) - prior * mean + decay * w
         curve = (u * (q * (1 - q))[:, None]).T @ u / len(u) + decay * np.eye(len(w))
         step, size = np.linalg.solve(curve, slope), 1.0
-        while size > 1e-4 and ((new := risks(w - size * step))[0] > risk or new[1] < 0):
+        while size > 1e-4 and ((new := risks(w - size * step))[0] > risk or new[1] < -slack):
             size /= 2
         if size <= 1e-4 or risk - new[0] < 1e-7:
             break
