@@ -12,6 +12,8 @@ from roadlens.config import DEDUPE_IGNORED, KEY, LOAD_ORDER, MISSING_TEXT
 from roadlens.functions.calendar import month_of_year, parse_date_dayfirst
 from roadlens.operators import dedupe, merge
 from roadlens.operators.cleaning import replace_authority_aliases
+from roadlens.operators.components import components
+from roadlens.operators.fitted import sized_lookup
 from roadlens.plans import sql_parts
 from roadlens.plans.common import ROW_ID, accidents
 from roadlens.schema import ACCIDENT_COLUMNS
@@ -46,6 +48,17 @@ def incidents_under_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.key_pairs(df, _subset(df), KEY)
 
 
+def resolve_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master list of incidents: keys whose rows duplicate each other, directly or through
+    further keys, become one, named by its smallest key and holding its latest delivered row."""
+    df = accidents(spark, data_dir)
+    groups = components(dedupe.key_links(df, _subset(df), KEY), "incidents")
+    named = current_rows(df).join(sized_lookup(groups), F.col(KEY) == F.col("node"), "left")
+    latest = F.max_by(F.struct(*df.columns), F.struct(*LOAD_ORDER))
+    out = named.groupBy(F.coalesce("component", KEY).alias("incident_key")).agg(F.count("*").alias("keys"), latest.alias("_row"))
+    return out.select("incident_key", "keys", "_row.*")
+
+
 def reloaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the load positions that were loaded more than once and the extra rows."""
     return dedupe.reloaded_positions(accidents(spark, data_dir), *LOAD_ORDER)
@@ -194,6 +207,16 @@ INCIDENTS_UNDER_TWO_KEYS_SQL = f"""WITH g AS (SELECT DISTINCT dense_rank() OVER
 SELECT DISTINCT a.accident_index AS key_a, b.accident_index AS key_b
 FROM g a JOIN g b ON a.gid = b.gid AND a.accident_index < b.accident_index"""
 
+RESOLVE_INCIDENTS_SQL = f"""WITH RECURSIVE g AS (SELECT DISTINCT dense_rank() OVER (ORDER BY {sql_parts.SUBSET}) AS gid, accident_index AS k FROM accidents),
+l AS (SELECT DISTINCT a.k AS a, b.k AS b FROM g a JOIN g b ON a.gid = b.gid),
+r(k, m) AS (SELECT a, b FROM l UNION SELECT r.k, l.b FROM r JOIN l ON r.m = l.a),
+c AS (SELECT k, min(m) AS incident_key FROM r GROUP BY k),
+n AS (SELECT incident_key, count(*) AS keys FROM c GROUP BY incident_key)
+SELECT incident_key, keys, {sql_parts.ALL_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY incident_key ORDER BY source_file DESC, line_no DESC) AS r
+  FROM accidents JOIN c ON accident_index = c.k JOIN n USING (incident_key))
+WHERE r = 1"""
+
 RELOADED_LINES_SQL = """SELECT source_file, count(*) AS positions, sum(n - 1) AS extra_rows FROM (
   SELECT source_file, line_no, count(*) AS n FROM accidents GROUP BY source_file, line_no HAVING count(*) > 1)
 GROUP BY source_file"""

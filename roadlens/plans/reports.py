@@ -12,28 +12,36 @@ from pyspark.sql import functions as F
 
 from roadlens.config import MISSING_TEXT
 from roadlens.functions.calendar import hour_of_day, month_of_year, parse_date_dayfirst
+from roadlens.operators.fitted import sized_lookup
 from roadlens.plans import sql_parts
 from roadlens.plans.common import accidents
 
 TOP_DISTRICTS = 10
 REPORTS = ("top_districts", "by_hour", "casualties_by_month", "casualties_by_surface", "by_weekday")
+# Reports whose buckets are codes in prepared facts, with the column that has the code.
+CODED_REPORTS = {"top_districts": "local_authority_district", "casualties_by_surface": "road_surface_conditions", "by_weekday": "day_of_week"}
 
 
 def _known(c: str) -> Column:
     return F.when(~F.col(c).contains(MISSING_TEXT), F.col(c))
 
 
-def report_cells(df: DataFrame) -> DataFrame:
-    """One ``(report, bucket, value)`` cell per row and report; null buckets are dropped."""
-    casualties = F.coalesce(F.col("number_of_casualties").cast("long"), F.lit(0).cast("long"))
-    time_known = F.when(_known("time").isNotNull(), 1).otherwise(0).cast("long")
-    one = F.lit(1).cast("long")
+def report_cells(df: DataFrame, date: Column | None = None, kind: str = "long") -> DataFrame:
+    """One ``(report, bucket, value)`` cell per row and report; null buckets are dropped.
+
+    ``date`` is the accident's date, by default read from the day-first text; ``kind`` is the
+    type of the values.
+    """
+    date = parse_date_dayfirst("date") if date is None else date
+    casualties = F.coalesce(F.col("number_of_casualties").cast(kind), F.lit(0).cast(kind))
+    time_known = F.when(_known("time").isNotNull(), 1).otherwise(0).cast(kind)
+    one = F.lit(1).cast(kind)
     cells = F.array(
         F.struct(F.lit("top_districts").alias("report"), _known("local_authority_district").alias("bucket"), one.alias("value")),
         F.struct(F.lit("by_hour").alias("report"), hour_of_day("time").cast("string").alias("bucket"), one.alias("value")),
         F.struct(
             F.lit("casualties_by_month").alias("report"),
-            month_of_year(parse_date_dayfirst("date")).cast("string").alias("bucket"),
+            month_of_year(date).cast("string").alias("bucket"),
             casualties.alias("value"),
         ),
         F.struct(F.lit("casualties_by_surface").alias("report"), _known("road_surface_conditions").alias("bucket"), casualties.alias("value")),
@@ -44,7 +52,7 @@ def report_cells(df: DataFrame) -> DataFrame:
 
 def combine_cells(cells: DataFrame) -> DataFrame:
     """Sum cells by (report, bucket)."""
-    return cells.groupBy("report", "bucket").agg(F.sum("value").cast("long").alias("value"))
+    return cells.groupBy("report", "bucket").agg(F.sum("value").alias("value"))
 
 
 def apply_top_rule(totals: DataFrame, top: int = TOP_DISTRICTS) -> DataFrame:
@@ -90,6 +98,20 @@ def dashboard_table(df: DataFrame) -> DataFrame:
     return apply_top_rule(combine_cells(report_cells(df)))
 
 
+def dashboard_from_facts(facts: DataFrame, dicts: DataFrame) -> DataFrame:
+    """The five reports over prepared facts, with codes turned into labels by ``dicts``.
+
+    Codes are summed up first, so that only the few sums are decoded. Codes that are null or
+    without a label drop out of their report.
+    """
+    coded = facts.select("time", "date", "number_of_casualties", *[F.col(c).cast("string").alias(c) for c in CODED_REPORTS.values()])
+    totals = combine_cells(report_cells(coded, F.col("date"), "double"))
+    feature = F.try_element_at(F.create_map(*[F.lit(x) for pair in CODED_REPORTS.items() for x in pair]), F.col("report"))
+    labels = sized_lookup(dicts.select("feature", F.col("code").cast("string").alias("bucket"), "label"))
+    named = totals.withColumn("feature", feature).join(labels, ["feature", "bucket"], "left").where("feature is null or label is not null")
+    return apply_top_rule(named.select("report", F.coalesce("label", "bucket").alias("bucket"), "value"))
+
+
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five dashboard reports over all accident rows."""
     return dashboard_table(accidents(spark, data_dir))

@@ -17,6 +17,7 @@ from roadlens.functions import (
     strip_tokens,
 )
 from roadlens.operators import cleaning, dedupe, encode, impute, merge, numeric
+from roadlens.operators.components import components
 from roadlens.operators.joins import containment_matches, first_entry_per_name
 
 
@@ -262,3 +263,11 @@ def test_numbers_and_times_end_with_their_text(spark):
 
     df = spark.createDataFrame([("12", "7:30"), ("12\n", "7:30\n")], "n string, t string")
     assert [tuple(r) for r in df.select(is_decimal_number("n"), hour_of_day("t")).collect()] == [(True, 7), (False, None)]
+
+
+def test_components_follow_links_over_any_distance(spark):
+    chain = [(f"k{i:02d}", f"k{i + 1:02d}") for i in range(20)]
+    other = [("x", "y"), ("z", "y"), ("q", "q"), ("x", "y")]
+    found = {r.node: r.component for r in components(spark.createDataFrame(chain + other, "a string, b string"), "test").collect()}
+    assert found == {**{f"k{i:02d}": "k00" for i in range(21)}, "x": "x", "y": "x", "z": "x"}
+    assert components(spark.createDataFrame([], "a string, b string"), "test").count() == 0
