@@ -1,7 +1,8 @@
 """Applying delivery rows to the current accident table as they arrive.
 
-Each micro-batch is reduced to its latest row per key and written as a segment. The
-current table is the latest row per key over all segments; the order is the load position
+Each micro-batch is reduced to its latest row per key and written as a segment. Every few
+batches the stream folds the segments into a snapshot of the current table, so a reader merges
+only that and the segments after it. The order of a key's rows is the load position
 ``(source_file, line_no)``, so a late file for an old incident still replaces it, and the
 result does not depend on how the rows were batched.
 """
@@ -26,11 +27,17 @@ def accident_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start applying a stream of accident rows to the keyed table at ``table_path``."""
+def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, fold_every: int = 8) -> StreamingQuery:
+    """Start applying a stream of accident rows to the keyed table at ``table_path``.
+
+    Every ``fold_every`` batches the table is rewritten as a whole: a small number keeps reads
+    cheap, a large one writes less.
+    """
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         write_segment(latest_per_key(batch, KEY, LOAD_ORDER), table_path, epoch_id)
+        if (epoch_id + 1) % fold_every == 0:
+            compact_table(batch.sparkSession, table_path)
 
     writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -56,13 +56,15 @@ def read_segments(spark: SparkSession, table_path: str, schema: T.StructType) ->
 def compact(spark: SparkSession, table_path: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]) -> int | None:
     """Fold the snapshot and batches seen so far into a new snapshot; returns its batch number.
 
+    Without a batch since the last snapshot there is nothing to do.
+
     ``fold`` turns segment rows, which carry their ``epoch``, into the table's rows (for example
-    the latest row per key). Run it between stream runs; batches written later stay readable.
+    the latest row per key). Batches written later stay readable.
     """
     segments = read_segments(spark, table_path, schema)
     top = segments.agg(F.max(EPOCH).alias("e")).first()["e"]
-    if top is None:
-        return None
+    if top is None or top == latest_snapshot(spark, table_path):
+        return top
     folded = fold(segments.where(F.col(EPOCH) <= F.lit(top)).drop(KIND))
     folded.write.mode("overwrite").parquet(f"{table_path}/{KIND}=snapshot/{EPOCH}={int(top):012d}")
     return int(top)
