@@ -1,8 +1,9 @@
 """Removal of boilerplate lines that many sites share.
 
-The spread of a line is the number of distinct sites that have it. HyperLogLog sketches, one
-per line hash and merged by the aggregation, estimate it in a few bytes for each line. Only
-lines whose estimate lies near the limit are counted exactly.
+A line is boilerplate if enough distinct sites have it, in as many different texts: a page that was
+copied to many sites is one text, so its lines don't count as shared. HyperLogLog sketches, merged
+by the aggregation, estimate both numbers in a few bytes for each line. Only lines with an estimate
+near the limit are counted exactly.
 """
 
 from __future__ import annotations
@@ -18,36 +19,45 @@ SKETCH_ERROR = 0.15
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` distinct sites; ``lines`` has line and site."""
-    spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
-    likely = stored(spread.where(F.col("sites") >= min_sites * (1 - 4 * SKETCH_ERROR)), "spread")
-    sure = F.col("sites") > min_sites * (1 + 4 * SKETCH_ERROR)
-    near = lines.join(small_side(likely.where(~sure).select("line")), "line").distinct()
-    exact = near.where("site is not null").groupBy("line").count().where(F.col("count") >= min_sites)
-    return stored(likely.where(sure).select("line").union(exact.select("line")), "boilerplate")
+    """Hashes of the lines on at least ``min_sites`` distinct sites and in as many different texts.
+
+    ``lines`` has line, site and page, a hash of the whole text.
+    """
+    places = ("site", "page")
+    spread = lines.groupBy("line").agg(*(F.approx_count_distinct(x, SKETCH_ERROR).alias(x) for x in places))
+    found = stored(spread.where(F.least(*places) >= min_sites * (1 - 4 * SKETCH_ERROR)), "spread")
+    for x in places:
+        near = F.col(x) <= min_sites * (1 + 4 * SKETCH_ERROR)
+        counted = lines.join(small_side(found.where(near).select("line")), "line").select("line", x).distinct()
+        enough = counted.where(F.col(x).isNotNull()).groupBy("line").count().where(F.col("count") >= min_sites)
+        found = stored(found.where(~near).union(found.join(enough, "line", "left_semi")), "boilerplate")
+    return found.select("line")
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut out of the texts, and every other column as it was.
 
-    Lines are compared without white space at their ends; those without a word stay. A document
-    of which boilerplate makes up over half is a copy of another page rather than a page with
-    boilerplate: it stays whole, for near-duplicate removal to judge. Null and empty texts stay
-    as they are, a null site doesn't count as one, and repeated rows are treated alike.
+    Lines are compared without white space at their ends; those without a word stay. Boilerplate
+    goes whatever its share of a text, so a page of nothing else ends up without lines. Pages that
+    are whole copies of each other keep the lines that only they have, for near-duplicate removal
+    to judge. Null and empty texts stay as they are, a null site doesn't count as one, and
+    repeated rows are treated alike.
     """
     text = F.col(text_col)
     line = F.transform(F.split(text, "\n", -1), lambda x: F.btrim(x, F.lit(" \t\r")))
     keys = [F.col(id_col).alias("_id"), F.xxhash64(text).alias("_text")]
-    cut = docs.where(text != "").select(*keys, F.col(site_col).alias("site"), F.posexplode(line).alias("at", "line"))
-    lines = stored(cut.where("line <> ''").select("_id", "_text", "site", "at", F.length("line").alias("chars"), F.xxhash64("line").alias("line")), "lines")
+    page = F.xxhash64(F.array_join(F.array_remove(line, ""), "\n")).alias("page")
+    # Hashes of whole texts are taken before the lines are spread over rows, once for each text.
+    whole = docs.where(text != "").select(*keys, F.col(site_col).alias("site"), page, line.alias("all"))
+    cut = whole.select("_id", "_text", "site", "page", F.posexplode("all").alias("at", "line"))
+    lines = stored(cut.where("line <> ''").select("_id", "_text", "site", "page", "at", F.xxhash64("line").alias("line")), "lines")
 
-    boilerplate = small_side(shared_lines(lines.select("line", "site"), min_sites)).withColumn("shared", F.lit(True))
-    found = lines.join(boilerplate, "line").groupBy("_id", "_text").agg(F.collect_set("at").alias("_cut"), F.sum("chars").alias("chars"))
-    both = docs.withColumns({"_id": F.col(id_col), "_text": F.xxhash64(text)}).join(found.withColumnRenamed("chars", "_chars"), ["_id", "_text"], "left")
+    boilerplate = small_side(shared_lines(lines.select("line", "site", "page"), min_sites))
+    found = lines.join(boilerplate, "line").groupBy("_id", "_text").agg(F.collect_set("at").alias("_cut"))
+    both = docs.withColumns({"_id": F.col(id_col), "_text": F.xxhash64(text)}).join(found, ["_id", "_text"], "left")
     parts = F.split(text, "\n", -1)
     rest = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_cut"), lambda i: F.get(parts, i)), "\n")
-    mostly = 2 * F.col("_chars") > F.length(text)
-    return both.withColumn(text_col, F.when(F.col("_cut").isNull() | mostly, text).otherwise(rest)).select(*docs.columns)
+    return both.withColumn(text_col, F.when(F.col("_cut").isNull(), text).otherwise(rest)).select(*docs.columns)
 
 
 def documents_without_shared_lines(spark, data_dir: str) -> DataFrame:

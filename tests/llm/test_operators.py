@@ -122,6 +122,14 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert line_dedup.remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_go_whatever_their_share(spark):
+    passage = "a long passage that was put on many short pages and fills most of each of them"
+    rows = [(i, f"{passage}\nown {i}", f"site{i}") for i in range(12)] + [(20, f" {passage}", "site0")]
+    rows += [(100 + i, "a copied page\nwith lines of its own" + " " * i, f"site{i}") for i in range(12)]
+    got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"own {i}" if i < 12 else "" if i == 20 else t for i, t, _ in rows}
+
+
 RULES = [*url_rules.SITE_RULES, ("example.com", "/en/a", "allow"), ("example.com", "/en/ab/c", "block")]
 
 
