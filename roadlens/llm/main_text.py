@@ -30,6 +30,9 @@ AROUND_NAMES = re.compile(
 _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _LISTS = frozenset(["ul", "ol", "dl", "table", "menu"])
 LEVELS = 3
+# Elements whose content is text up to their end tag, so that a comment can't start in them.
+RAW = frozenset("iframe noscript textarea title".split())
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.S)
 
 
 class Element:
@@ -118,6 +121,15 @@ class PageReader(HTMLParser):
             if self.in_link:
                 self.linked += len(data.strip())
 
+    def parse_comment(self, i, report=1):
+        """A comment without an end takes the rest of the page, or of an element that can't hold comments."""
+        closed = _COMMENT.match(self.rawdata, i)
+        if self.silent and self.silent[-1] in RAW:
+            end = re.compile(f"</{self.silent[-1]}", re.I).search(self.rawdata, i)
+            if end and not (closed and closed.end() <= end.start()):
+                return end.start()
+        return closed.end() if closed else len(self.rawdata)
+
     def parse_marked_section(self, i, report=0):
         return self.parse_bogus_comment(i)
 
@@ -130,11 +142,8 @@ def _within(node: Element | None, top: Element) -> bool:
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, two line feeds apart; empty if the page has none."""
-    html = html or ""
-    if html.rfind("<!--") > html.rfind("-->"):  # a comment without an end takes the rest
-        html = html[: html.rfind("<!--")]
     reader = PageReader()
-    reader.feed(html)
+    reader.feed(html or "")
     reader.close()
     reader.end_block()
     blocks = [b for b in reader.blocks if not b[2].around]

@@ -168,6 +168,15 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("before", [
+    '<script>document.write("<!-- x")</script>', "<style><!-- p{}</style>", "<p title='<!-- x'></p>", "<!-- x --!>", "<!-->", "<title>On <!-- in pages</title>", "<textarea><!--</textarea>",
+])
+def test_only_comments_hide_text(before):
+    assert main_text.main_text(f"{before}<article><p>The article.</p>") == "The article."
+    assert main_text.main_text(f"{before}<article><p>The article.</p><!-- hidden -->") == "The article."
+    assert main_text.main_text(f"{before}<article><p>The article.</p><!-- hidden <p>text") == "The article."
+
+
 def test_deeply_nested_and_very_long_pages(spark):
     pages = spark.createDataFrame([(1, "u", "<div>" * 3000 + "deep text"), (2, None, "<p>" + "word, " * 50000), (2, None, None)], "page_id long, url string, html string")
     got = main_text.extract_main_text(pages).collect()
