@@ -2,7 +2,8 @@
 
 Each block of text passes points for its length and commas to the elements around it, less with
 each level. An element's points are then discounted by the share of its text that is link text.
-The best element is the article; neighbours that score well on their own are kept with it.
+The best element is the article, or the article or main element around it if the page has one.
+Headings beside it and neighbours that score well on their own are kept with it.
 """
 
 from __future__ import annotations
@@ -134,6 +135,28 @@ class PageReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
+def _whole(best: Element) -> Element:
+    """The outermost article element around ``best``, else the main element, else itself."""
+    found, node = {}, best
+    while node is not None:
+        found[node.tag], node = node, node.parent
+    return found.get("article") or found.get("main") or best
+
+
+def _is_heading(node: Element) -> bool:
+    return node.tag[:1] == "h" and node.tag[1:].isdigit()
+
+
+def _heads(node: Element, top: Element) -> bool:
+    """Whether ``node`` is a heading beside ``top``, alone or in wrappers that hold nothing else."""
+    if not _is_heading(node):
+        return False
+    chars = node.chars
+    while node.parent is not None and node.parent is not top.parent and node.parent.chars == chars:
+        node = node.parent
+    return node.parent is top.parent
+
+
 def _within(node: Element | None, top: Element) -> bool:
     while node is not None and node is not top:
         node = node.parent
@@ -150,7 +173,7 @@ def main_text(html: str | None) -> str:
     scored: dict[Element, None] = {}
     for text, linked, node in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        holder, level = node.parent if node.tag == "p" or node.tag[:1] == "h" and node.tag[1:].isdigit() else node, 1
+        holder, level = node.parent if node.tag == "p" or _is_heading(node) else node, 1
         for inner in {node, holder}:
             inner.chars, inner.links = inner.chars + len(text), inner.links + linked
         node = holder
@@ -165,13 +188,16 @@ def main_text(html: str | None) -> str:
     if not scored:
         return ""
     best = max(scored, key=Element.score)
-    kept = [best, *(n for n in scored if n.parent is best.parent and n is not best and n.score() >= max(3, best.score() / 5))]
+    top = _whole(best)
+    kept = [n for n in scored if n.parent in (best.parent, top.parent) and n is not best and n.score() >= max(3, best.score() / 5)]
 
     def stays(text: str, linked: int, node: Element) -> bool:
-        if any(_within(node, top) for top in kept):
+        if top.tag in ("article", "main") and _within(node, top) or _heads(node, top):
+            return True
+        if any(_within(node, n) for n in (best, *kept)):
             return 2 * linked <= len(text)
         # A paragraph beside the article, not in an element of its own.
-        return node.tag == "p" and node.parent is best.parent and len(text) > 80 and 4 * linked < len(text)
+        return node.tag == "p" and node.parent is top.parent and len(text) > 80 and 4 * linked < len(text)
 
     return "\n\n".join(text for text, linked, node in blocks if stays(text, linked, node))
 

@@ -177,6 +177,18 @@ def test_only_comments_hide_text(before):
     assert main_text.main_text(f"{before}<article><p>The article.</p><!-- hidden <p>text") == "The article."
 
 
+LONG = ("Long, long text. " * 20).strip()
+
+
+@pytest.mark.parametrize("html,text", [
+    (f"<article><h1>Head</h1><div><p>{LONG}</div></article>", f"Head\n\n{LONG}"),
+    (f"<main><h1><a href=x>Head</a></h1><section><p>{LONG}</section><section><p>Short end.</section><nav>Menu</nav></main><div>Other</div>", f"Head\n\n{LONG}\n\nShort end."),
+    (f"<body><div><div><h1>Head</h1></div><div><p>{LONG}</div><div><a href=x>Next</a></div></div>", f"Head\n\n{LONG}"),
+])
+def test_all_parts_of_an_article_stay(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_deeply_nested_and_very_long_pages(spark):
     pages = spark.createDataFrame([(1, "u", "<div>" * 3000 + "deep text"), (2, None, "<p>" + "word, " * 50000), (2, None, None)], "page_id long, url string, html string")
     got = main_text.extract_main_text(pages).collect()
