@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.training import bounded, fold
+from roadlens.llm.training import chosen_share, fold
 from roadlens.llm.words import PIECE, byte_table, text_buffer
 
 LONGEST = 4
 _BITS = 14
 LANDMARKS = 128
-# Texts of known language that a model is fitted on at most.
+# Texts of known language that a model is fitted on at most, unless so many languages need more.
 TRAINING_ROWS = 3000
+# Texts that each language gives at least, if it has them.
+LEAST_ROWS = 50
 _LETTERS = byte_table(lambda b: b > 127 or chr(b).isalpha())
 
 
@@ -48,23 +50,55 @@ class Model(NamedTuple):
     weights: np.ndarray  # from kernel values and a constant to one value per language
 
 
-def fit(found: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3) -> Model:
-    """Nyström coordinates from the first ``landmarks`` texts, then ridge regression on them."""
-    names = sorted(set(languages))
-    marks = found[:landmarks]
+def _unit_rows(packed: np.ndarray) -> np.ndarray:
+    found = np.unpackbits(packed, axis=1).astype(np.float32)
+    return found / np.sqrt(found.sum(axis=1, keepdims=True))
+
+
+def fit(packed: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3) -> Model:
+    """Nyström coordinates from landmark texts of every language in turn, then ridge regression on them.
+
+    ``packed`` has the n-grams of each text as bits. All texts count alike: weighted by how common
+    their language is, those of a rare one would be lost to the ridge.
+    """
+    names, kind = np.unique(languages, return_inverse=True)
+    order = np.argsort(kind, kind="stable")
+    turn = np.empty(len(kind), np.int64)  # each text's place among those of its language
+    turn[order] = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
+    marks = _unit_rows(packed[np.argsort(turn, kind="stable")[: max(landmarks, len(names))]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
-    turn = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.column_stack([found @ marks.T @ turn, np.ones(len(found))])
-    y = np.array([[1.0 if a == b else 0.0 for b in names] for a in languages])
+    to_space = vectors[:, kept] / np.sqrt(values[kept])
+    near = np.vstack([_unit_rows(packed[at : at + 500]) @ marks.T for at in range(0, len(packed), 500)])
+    x = np.column_stack([near @ to_space, np.ones(len(near))])
+    y = (kind[:, None] == np.arange(len(names))).astype(float)
     solved = np.linalg.solve(x.T @ x + ridge * len(x) * np.eye(x.shape[1]), x.T @ y)
-    return Model(names, marks, np.vstack([turn @ solved[:-1], solved[-1:]]).astype(np.float32))
+    return Model(names.tolist(), marks, np.vstack([to_space @ solved[:-1], solved[-1:]]).astype(np.float32))
+
+
+def rows_each(sizes: list[int], most: int) -> float:
+    """How many rows each group may give so that all together give about ``most``; small ones give all."""
+    left = most
+    for i, n in enumerate(sorted(sizes)):
+        each = left / (len(sizes) - i)
+        if n > each:
+            return each
+        left -= n
+    return max(sizes, default=0)
 
 
 def train(texts: DataFrame, most: int = TRAINING_ROWS) -> Model | None:
-    """Fit a model on doc_id, text and lang; rows without a text or language are left out."""
+    """Fit a model on doc_id, text and lang; rows without a text or language are left out.
+
+    Each language is sampled apart, so that a rare one is learned in a table of any size.
+    """
     known = texts.where("lang is not null and text rlike '\\\\p{L}'")
-    chosen = F.broadcast(bounded(known.select("doc_id"), most, F.col("doc_id")).distinct())
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    each = max(rows_each(list(sizes.values()), most), LEAST_ROWS)
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))))
+    chosen = known.where(chosen_share(F.col("doc_id"), F.element_at(share, F.col("lang"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,11 +106,11 @@ def train(texts: DataFrame, most: int = TRAINING_ROWS) -> Model | None:
                 found = grams(batch.column(1).slice(at, 500)) > 0
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 500), pa.array([np.packbits(x).tobytes() for x in found], pa.binary())], ["lang", "grams"])
 
-    rows = known.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id")).select("lang", F.lower("text").alias("text")).mapInArrow(run, "lang string, grams binary").toArrow()
+    rows = chosen.orderBy(F.xxhash64("doc_id")).select("lang", F.lower("text").alias("text")).mapInArrow(run, "lang string, grams binary").toArrow()
     if not len(rows):
         return None
-    found = np.unpackbits(np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint8)).reshape(len(rows), -1).astype(np.float32)
-    return fit(found / np.sqrt(found.sum(axis=1, keepdims=True)), rows["lang"].to_pylist())
+    packed = np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    return fit(packed, rows["lang"].to_pylist())
 
 
 def identify_language(docs: DataFrame, model: Model | None) -> DataFrame:

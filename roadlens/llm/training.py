@@ -16,6 +16,11 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.crc32(id_column.cast("string").cast("binary")) % folds
 
 
+def chosen_share(id_column: Column, share: Column) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, from a hash of its id."""
+    return F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(1 << 40)) < share * F.lit(float(1 << 40))
+
+
 def bounded(rows: DataFrame, most: int, id_column: Column) -> DataFrame:
     """All rows if there are at most ``most``, else about that many, chosen by a hash of their id."""
     share = int(_STEPS * min(1.0, most / max(rows.count(), 1)))

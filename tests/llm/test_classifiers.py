@@ -61,6 +61,15 @@ def test_language_of_held_out_texts(docs):
     assert odd[9000] == odd[9001] == odd[9002] == ("und", 0) and odd[9003][0] in PARTS
 
 
+def test_rare_language_is_learned_in_a_large_table(spark):
+    rng = random.Random(8)
+    rows = [(i, words(rng, PARTS["cc" if i % 400 == 0 else "aa" if i % 2 else "bb"], 30), "cc" if i % 400 == 0 else "aa" if i % 2 else "bb") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs, language.train(docs.where("doc_id % 800 <> 0"), most=20))
+    assert {r.lang_pred for r in found.where("doc_id % 800 = 0").collect()} == {"cc"}
+    assert found.join(docs, "doc_id").where("lang_pred <> lang").count() < 80
+
+
 def test_without_training_rows(docs):
     none = docs.limit(0)
     assert quality_classifier.train(none.select("doc_id", F.col("good").alias("label")), none) is None
