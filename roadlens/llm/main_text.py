@@ -9,6 +9,7 @@ Headings beside it and neighbours that score well on their own are kept with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,13 +22,17 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements without text for readers.
-SILENT = frozenset("applet audio button canvas datalist embed head iframe math noscript object script select style svg template textarea title video".split())
+SILENT = frozenset("annotation applet audio button canvas datalist embed head iframe noscript object script select style svg template textarea title video".split())
 # Elements that hold what surrounds an article.
 AROUND = frozenset("aside dialog fieldset footer form menu nav".split())
 # Words in a class, id or role that name the same.
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|masthead|modal|nav\w*|newsletter|notice|"
     r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Those for readers' comments, which can outgrow the article.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+# Class names that only tell what a page has around its article.
+_STATES = re.compile(r"(?<!\S)(?:has|with|no|is)-\S+|\S+-(?:open|closed|enabled|disabled)(?!\S)", re.I)
 _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _LISTS = frozenset(["ul", "ol", "dl", "table", "menu"])
 LEVELS = 3
@@ -37,11 +42,12 @@ _COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.S)
 
 
 class Element:
-    __slots__ = ("around", "chars", "links", "parent", "points", "tag")
+    __slots__ = ("around", "chars", "inside", "links", "mark", "parent", "parts", "points", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, around: bool):
-        self.tag, self.parent, self.around = tag, parent, around
-        self.points, self.chars, self.links = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, mark: str = ""):
+        self.tag, self.parent, self.mark = tag, parent, mark
+        self.points, self.chars, self.links, self.parts = 0.0, 0, 0, 0
+        self.around = self.inside = False
 
     def score(self) -> float:
         return self.points * (1 - self.links / self.chars) if self.chars else 0.0
@@ -52,7 +58,8 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = Element("", None, False)
+        self.at = Element("", None)
+        self.elements, self.open = [self.at], Counter()
         self.blocks: list[tuple[str, int, Element]] = []
         self.text: list[str] = []
         self.linked, self.in_link, self.silent = 0, False, []
@@ -72,10 +79,9 @@ class PageReader(HTMLParser):
             self.in_link = False
             self._close_open(tag)
             if tag != "hr":
-                named = any(k in ("class", "id", "role") and v and AROUND_NAMES.search(v) for k, v in attrs)
-                page = tag in ("html", "body", "main", "article")
-                outer = tag == "header" and not self._inside("article")
-                self.at = Element(tag, self.at, self.at.around or tag in AROUND or outer or named and not page)
+                self.at = Element(tag, self.at, self._mark(tag, attrs))
+                self.elements.append(self.at)
+                self.open[tag] += 1
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -85,20 +91,30 @@ class PageReader(HTMLParser):
         if tag not in SILENT:
             self.handle_starttag(tag, attrs)
 
-    def _inside(self, tag: str) -> bool:
-        node = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        return node is not None
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """Why an element should lie around the article: by its tag, its name or as the place of comments."""
+        if tag in AROUND or tag == "header" and not self.open["article"]:
+            return "name" if tag in ("form", "fieldset") else "tag"
+        names = " ".join(_STATES.sub("", v) for k, v in attrs if k in ("class", "id", "role") and v)
+        if tag in ("html", "body", "main", "article") or not AROUND_NAMES.search(names):
+            return ""
+        return "comments" if COMMENT_NAMES.search(names) else "name"
+
+    def _leave(self, node: Element) -> None:
+        """Close all elements up to and including ``node``."""
+        end = node.parent
+        while self.at is not end:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close_open(self, tag: str) -> None:
         """A new block ends an open paragraph, and a list item or cell the one before it."""
         if self.at.tag == "p":
-            self.at = self.at.parent
+            self._leave(self.at)
         node = self.at
         while tag in _CLOSED_BY_NEXT and node is not None and node.tag not in _LISTS:
             if tag in _CLOSED_BY_NEXT.get(node.tag, ()):
-                self.at = node.parent
+                self._leave(node)
                 break
             node = node.parent
 
@@ -110,11 +126,12 @@ class PageReader(HTMLParser):
                 self.silent.clear()
         elif tag == "a":
             self.in_link = False
-        elif tag in BLOCKS and self._inside(tag):
+        elif tag in BLOCKS and self.open[tag]:
             self.end_block()
-            while self.at.tag != tag:
-                self.at = self.at.parent
-            self.at = self.at.parent
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self._leave(node)
 
     def handle_data(self, data):
         if not self.silent:
@@ -157,10 +174,25 @@ def _heads(node: Element, top: Element) -> bool:
     return node.parent is top.parent
 
 
-def _within(node: Element | None, top: Element) -> bool:
-    while node is not None and node is not top:
-        node = node.parent
-    return node is top
+def _sum_up(elements: list[Element]) -> None:
+    """Add sizes up from the leaves to the page; elements come after those that hold them."""
+    for node in reversed(elements[1:]):
+        node.parts += node.tag in ("article", "main")
+        up = node.parent
+        up.chars, up.links, up.parts = up.chars + node.chars, up.links + node.links, up.parts + node.parts
+
+
+def _find_surroundings(elements: list[Element]) -> None:
+    """Mark what lies around the article, unless a name was given to an element around the whole page.
+
+    Such a wrapper holds nine tenths of the text, or more than half of it with every article.
+    What is named for comments must hold both.
+    """
+    page = elements[0]
+    for node in elements[1:]:
+        most, every = 10 * node.chars >= 9 * page.chars, 2 * node.chars > page.chars and node.parts == page.parts > 0
+        wraps = most and every if node.mark == "comments" else most or every
+        node.around = node.parent.around or node.mark == "tag" or node.mark != "" and not wraps
 
 
 def main_text(html: str | None) -> str:
@@ -169,35 +201,44 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
+    elements = reader.elements
+    for text, linked, node in reader.blocks:
+        node.chars, node.links = node.chars + len(text), node.links + linked
+    _sum_up(elements)
+    _find_surroundings(elements)
     blocks = [b for b in reader.blocks if not b[2].around]
+    for node in elements:
+        node.chars = node.links = 0
     scored: dict[Element, None] = {}
     for text, linked, node in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        holder, level = node.parent if node.tag == "p" or _is_heading(node) else node, 1
-        for inner in {node, holder}:
-            inner.chars, inner.links = inner.chars + len(text), inner.links + linked
-        node = holder
-        while node is not None:
-            if level <= LEVELS:
-                node.points += points / level
-                scored[node] = None
-            node = node.parent
-            if node is not None:
-                node.chars, node.links = node.chars + len(text), node.links + linked
-            level += 1
+        node.chars, node.links = node.chars + len(text), node.links + linked
+        holder = node.parent if node.tag == "p" or _is_heading(node) else node
+        for level in range(1, LEVELS + 1):
+            if holder is not None:
+                holder.points += points / level
+                scored[holder] = None
+                holder = holder.parent
     if not scored:
         return ""
+    _sum_up(elements)
     best = max(scored, key=Element.score)
     top = _whole(best)
-    kept = [n for n in scored if n.parent in (best.parent, top.parent) and n is not best and n.score() >= max(3, best.score() / 5)]
+    kept = {n for n in scored if n.parent in (best.parent, top.parent) and n is not best and n.score() >= max(3, best.score() / 5)}
+    # A container keeps all that isn't marked. A page without one has its menus beside the text.
+    whole = top if top.tag in ("article", "main") else best if best.tag not in ("", "html", "body") else None
+    for node in elements:
+        node.inside = node is whole or node.parent is not None and node.parent.inside
+        if node is best or node.parent in kept:
+            kept.add(node)
 
     def stays(text: str, linked: int, node: Element) -> bool:
-        if top.tag in ("article", "main") and _within(node, top) or _heads(node, top):
+        if node.inside or _heads(node, top):
             return True
-        if any(_within(node, n) for n in (best, *kept)):
+        if node in kept:
             return 2 * linked <= len(text)
         # A paragraph beside the article, not in an element of its own.
-        return node.tag == "p" and node.parent is top.parent and len(text) > 80 and 4 * linked < len(text)
+        return node.tag == "p" and node.parent is top.parent and 4 * linked < len(text)
 
     return "\n\n".join(text for text, linked, node in blocks if stays(text, linked, node))
 
