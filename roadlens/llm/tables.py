@@ -12,3 +12,11 @@ BROADCAST_ROWS = 1_000_000
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table of few columns for broadcast if it is small enough, else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
