@@ -13,17 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.training import adam, bounded, fold, logistic
 from roadlens.llm.words import PLAIN_WORDS, hashed_words, slices, text_buffer
+from roadlens.session import stored
 
 # A word is described by itself and by its first bytes, which it shares with its inflections.
 HEADS = (4, 5, 6, 7)
 _BITS = 20
-# Toxic documents, and as many others, that a model is fitted on at most.
-TRAINING_ROWS = 2000
+# Toxic documents, and as many others, that a model is fitted on at most, and the bytes of text in each kind.
+TRAINING_ROWS, TRAINING_BYTES = 2000, 16 << 20
 _ENDS = bytes(46 if chr(b) in ".!?\n" else 32 for b in range(256))
 
 
@@ -72,14 +73,14 @@ def fit(found: Sentences, toxic: np.ndarray, share: np.ndarray, steps: int = 120
     features, n = place[found.features].astype(np.int32), len(toxic)
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        w = np.append(w, 0.0)  # what has no weight of its own, before the bias is added
-        z = _sums(w[:-2][np.minimum(features, len(used) - 1)].sum(axis=1, where=features < len(used)), found.sentence, len(found.text)) + w[-2]
+        known = np.append(w[:-1], 0.0)  # features without a weight share the last place
+        z = _sums(known[features].sum(axis=1), found.sentence, len(found.text)) + w[-1]
         load = np.maximum(_sums(np.logaddexp(0, z), found.text, n), 1e-9)
         slope = (share * np.where(toxic, -1 / np.expm1(np.minimum(load, 50)), 1.0))[found.text] * logistic(z)
         word = slope[found.sentence]
         g = sum(_sums(word, features[:, k], len(used) + 1) for k in range(features.shape[1]))
         g[-1] = slope.sum()
-        return g + decay * np.sign(w[:-1]) * (np.arange(len(used) + 1) < len(used))
+        return g + decay * np.sign(w) * (np.arange(len(used) + 1) < len(used))
 
     w = adam(gradient, np.append(np.zeros(len(used)), -5.0), steps, rate)
     out = np.zeros((1 << _BITS) + 1)
@@ -90,13 +91,18 @@ def fit(found: Sentences, toxic: np.ndarray, share: np.ndarray, steps: int = 120
 def train(labelled: DataFrame, texts: DataFrame, most: int = TRAINING_ROWS) -> np.ndarray | None:
     """Fit a model; ``labelled`` has doc_id and label (1 toxic), ``texts`` doc_id and text.
 
-    Both kinds are sampled apart and then count as much as they do among all labels. Returns None
-    unless both occur.
+    Both kinds are sampled apart and then count as much as they do among all labels. Each sample
+    holds at most about ``most`` texts and TRAINING_BYTES of text; longer texts aren't learned
+    from. Returns None unless both kinds occur. Repeated rows count as often as they occur.
     """
     kinds = [labelled.where(f"label = {k}") for k in (0, 1)]
-    chosen = kinds[0].limit(0)
+    sizes = texts.select("doc_id", F.octet_length("text").alias("bytes"))
+    chosen = kinds[0].select("doc_id", "label").limit(0)
     for kind in kinds:
-        chosen = chosen.unionByName(bounded(kind, most, F.col("doc_id")))
+        few = stored(sizes.join(F.broadcast(bounded(kind, most, F.col("doc_id"))), "doc_id").select("doc_id", "label", F.coalesce("bytes", F.lit(0)).alias("bytes")), "sample")
+        # The sample is small, so that one task can add up its sizes.
+        sofar = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+        chosen = chosen.unionByName(few.where(F.col("bytes") <= TRAINING_BYTES // 8).withColumn("sofar", sofar).where(F.col("sofar") <= TRAINING_BYTES).select("doc_id", "label").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):

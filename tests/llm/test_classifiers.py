@@ -78,3 +78,13 @@ def test_without_training_rows(docs):
     assert {r.score for r in docs.select(quality_classifier.quality_score(F.col("text"), None).alias("score")).collect()} == {0.5}
     assert {r.score for r in toxicity.score_toxicity(docs, None).collect()} == {0}
     assert {r.lang_pred for r in language.identify_language(docs, None).collect()} == {"und"}
+
+
+def test_toxicity_learns_from_tiny_and_very_long_samples(spark):
+    tiny = spark.createDataFrame([(1, "you fool", 1), (2, "good day", 0)], "doc_id long, text string, label int")
+    scores = toxicity.score_toxicity(tiny, toxicity.train(tiny.select("doc_id", "label"), tiny)).collect()
+    assert len(scores) == 2 and all(0 <= r.score <= 1 for r in scores)
+    rows = [(i, ("awful fool. " if i % 2 else "a kind word. ") * (400_000 if i < 4 else 3), i % 2) for i in range(60)]
+    long = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = toxicity.score_toxicity(long, toxicity.train(long.select("doc_id", "label"), long)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores if r.doc_id >= 4)
