@@ -47,7 +47,8 @@ def _sketch(size: int):
     """Per document: set size, a 128-bit digest of the set, and the keys of its signature."""
 
     def keys(values: np.ndarray) -> np.ndarray:
-        low = (np.array([(values * f).min() for f in _FACTORS]) >> np.uint64(48)).reshape(CHUNKS, CHUNK)
+        # Minima of large sets begin with zeros, so they are scrambled before they are cut.
+        low = (mix(np.array([(values * f).min() for f in _FACTORS])) >> np.uint64(48)).reshape(CHUNKS, CHUNK)
         out = []
         for i, left in enumerate(_LEFT_OUT):
             key = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(len(_LEFT_OUT)) + np.uint64(i)
