@@ -130,6 +130,23 @@ def test_shared_lines_go_whatever_their_share(spark):
     assert {r.doc_id: r.text for r in got} == {i: f"own {i}" if i < 12 else "" if i == 20 else t for i, t, _ in rows}
 
 
+def test_stories_on_many_sites_stay_with_their_own_bylines(spark):
+    story = [f"paragraph {k} of a story that an agency sold to a dozen sites" for k in range(6)]
+    rows = [(i, "\n".join([f"By writer {i}", *(story if i % 4 else story[1:]), "Cookie notice"]), f"site{i}") for i in range(12)]
+    rows += [(50 + i, f"page {i} has a text of its own that nobody else has\nCookie notice", f"site{i}") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"_id": F.lit("a"), "_text": F.lit("b")})
+    got = line_dedup.remove_shared_lines(docs).collect()
+    assert {(r.doc_id, r.text, r._id, r._text) for r in got} == {(i, t.replace("\nCookie notice", ""), "a", "b") for i, t, _ in rows}
+
+
+@pytest.mark.parametrize("sites", [9, 10, 11])
+def test_sites_are_counted_exactly_around_the_limit(spark, sites):
+    rng = random.Random(sites)
+    rows = [(100 * k + i, f"own text {k} {i} {rng.random()} of this page\nline {k}", f"site{i % (sites + k % 2)}") for k in range(20) for i in range(30)]
+    got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t.split("\n")[0] if sites + i // 100 % 2 >= 10 else t for i, t, _ in rows}
+
+
 RULES = [*url_rules.SITE_RULES, ("example.com", "/en/a", "allow"), ("example.com", "/en/ab/c", "block")]
 
 
@@ -184,6 +201,15 @@ LONG = ("Long, long text. " * 20).strip()
     (f"<article><h1>Head</h1><div><p>{LONG}</div></article>", f"Head\n\n{LONG}"),
     (f"<main><h1><a href=x>Head</a></h1><section><p>{LONG}</section><section><p>Short end.</section><nav>Menu</nav></main><div>Other</div>", f"Head\n\n{LONG}\n\nShort end."),
     (f"<body><div><div><h1>Head</h1></div><div><p>{LONG}</div><div><a href=x>Next</a></div></div>", f"Head\n\n{LONG}"),
+    # Wrappers around the whole page may be named for what else they hold.
+    (f'<div class="site has-sidebar"><article><p>{LONG}</article><div class=sidebar>Other</div></div>', LONG),
+    (f'<div class="wrap nav-open"><nav>Menu</nav><article><p>{LONG}</article></div>', LONG),
+    (f'<form id=aspnetForm><input><div><p>{LONG}</div></form>', LONG),
+    (f'<div class="page sidebar-left"><div><p>{LONG}</div></div>', LONG),
+    (f"<div class=content><p>{LONG}</div><div id=comments><article><p>{LONG} {LONG} {LONG}</article></div>", LONG),
+    (f"<body><div><p>{LONG}<p>The end.<ul><li><a href=x>Source one</a><li><a href=x>Source two</a></ul></div></body>", f"{LONG}\n\nThe end.\n\nSource one\n\nSource two"),
+    (f"<body><div><div><p>{LONG}</div><p>The end.</div></body>", f"{LONG}\n\nThe end."),
+    (f"<article><p>If <math><mi>x</mi></math> then {LONG}</article>", f"If x then {LONG}"),
 ])
 def test_all_parts_of_an_article_stay(html, text):
     assert main_text.main_text(html) == text
