@@ -21,30 +21,47 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(small_side(stored(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(*docs.columns)
 
 
+def once(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id; rows without one all stay."""
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    repeated = small_side(repeated)
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def good_quality(spark, docs, data_dir):
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts get the score of a text without any character pair. Repeated rows are
+    judged alike. Without labels everything stays.
+    """
     model, _ = labelled_model(spark, data_dir)
     return docs.where(quality_score(F.col("text"), model) >= GOOD)
 
 
 def unshared_lines(spark, docs, data_dir):
-    """Cut out boilerplate lines that many sources share."""
+    """Cut out boilerplate lines that many sources share. All rows stay, null and empty texts as they are."""
     return remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each(spark, docs, data_dir):
-    """Keep one document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near duplicates.
+
+    Texts are compared by pairs of words, as short ones with a few edits differ in most of their
+    longer runs. Of rows with the same doc_id one is kept. Null and empty texts all stay.
+    """
+    return without(once(docs), near_duplicates(docs, shingle=2).where("not kept"))
 
 
 def clean_of_benchmark(spark, docs, data_dir):
-    """Drop documents that hold benchmark text."""
+    """Drop documents of which benchmark text makes up a twentieth or more. Null and empty texts stay."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return without(docs, benchmark_overlap(docs, items).where(contaminated()))
 
 
 def mixed_sources(spark, docs, data_dir):
-    """Take each source's documents as often as the mix wants them."""
+    """Take each source's documents as often as the mix wants them. Texts without words add nothing to a mix and may go."""
     return mix_documents(docs)
 
 
