@@ -19,7 +19,7 @@ JOBS = [
 def folder(tmp_path):
     def put(name):
         for table in ("accidents", "population_pages"):
-            shutil.copy(os.path.join(os.environ["TEST_DATA_DIR"], name, f"{table}.parquet"), tmp_path)
+            shutil.copyfile(os.path.join(os.environ["TEST_DATA_DIR"], name, f"{table}.parquet"), tmp_path / f"{table}.parquet")
         return str(tmp_path)
 
     return put
