@@ -1,8 +1,7 @@
 """Structured Streaming jobs: applying deliveries to the current table, loading raw lines,
 and keeping the dashboard figures current.
 
-Each job writes one segment per micro-batch with ``foreachBatch``, named after the batch
-id and written in overwrite mode. A restart from the checkpoint replays an unfinished batch
-with the same id and the same input, so the replay replaces its own segment: nothing is
-lost and nothing is applied twice.
+Rows are written by Spark's Parquet file sink, which records the files of every finished batch.
+Readers see only those, so a batch that broke off and was replayed is neither lost nor counted
+twice.
 """

@@ -1,10 +1,8 @@
 """Applying delivery rows to the current accident table as they arrive.
 
-Each micro-batch is reduced to its latest row per key and written as a segment. Every few
-batches the stream folds the segments into a snapshot of the current table, so a reader merges
-only that and the segments after it. The order of a key's rows is the load position
-``(source_file, line_no)``, so a late file for an old incident still replaces it, and the
-result does not depend on how the rows were batched.
+The stream stores every row as it comes, and the current table is the latest row of each key. The
+order of a key's rows is the load position ``(source_file, line_no)``, so a late file for an old
+incident still replaces it, and the result does not depend on how the rows were batched.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.config import KEY, LOAD_ORDER
 from roadlens.operators.merge import latest_per_key
 from roadlens.schema import ACCIDENT_SCHEMA
-from roadlens.streaming.segments import EPOCH, KIND, compact, read_segments, write_segment
+from roadlens.streaming.stream_files import start, written
 
 
 def accident_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -27,30 +25,11 @@ def accident_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, fold_every: int = 8) -> StreamingQuery:
-    """Start applying a stream of accident rows to the keyed table at ``table_path``.
-
-    Every ``fold_every`` batches the table is rewritten as a whole: a small number keeps reads
-    cheap, a large one writes less.
-    """
-
-    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_segment(latest_per_key(batch, KEY, LOAD_ORDER), table_path, epoch_id)
-        if (epoch_id + 1) % fold_every == 0:
-            compact_table(batch.sparkSession, table_path)
-
-    writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start applying a stream of accident rows to the keyed table at ``table_path``."""
+    return start(rows.writeStream.format("parquet").option("path", table_path), checkpoint, available_now)
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current accident table: one row per key, its latest delivered version."""
-    segments = read_segments(spark, table_path, ACCIDENT_SCHEMA).drop(KIND, EPOCH)
-    return latest_per_key(segments, KEY, LOAD_ORDER)
-
-
-def compact_table(spark: SparkSession, table_path: str) -> int | None:
-    """Fold the segments written so far into a snapshot of the current table."""
-    return compact(spark, table_path, ACCIDENT_SCHEMA, lambda rows: latest_per_key(rows.drop(EPOCH), KEY, LOAD_ORDER))
+    return latest_per_key(written(spark, table_path, ACCIDENT_SCHEMA), KEY, LOAD_ORDER)

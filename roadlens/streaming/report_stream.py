@@ -1,19 +1,18 @@
 """Keeping the dashboard figures current while accident rows arrive.
 
-The per-bucket totals are a streaming aggregation whose state lives in the checkpoint;
-each micro-batch writes the buckets it changed as a segment. The current figures are the
-latest total of every bucket, with the top-ten rule applied when they are read.
+The totals of every report and bucket are a streaming aggregation whose state lives in the
+checkpoint. They are few, so each batch stores them all in place of the old ones. The top-ten
+rule is applied when they are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.plans.reports import apply_top_rule, combine_cells, report_cells
-from roadlens.streaming.segments import EPOCH, KIND, compact, read_segments, write_segment
+from roadlens.streaming.stream_files import start, written
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -25,34 +24,17 @@ TOTALS_SCHEMA = T.StructType(
 
 
 def start_reports(rows: DataFrame, totals_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start maintaining the report totals of a stream of accident rows."""
-    totals = combine_cells(report_cells(rows))
+    """Start maintaining the report totals of a stream of accident rows.
 
-    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_segment(batch, totals_path, epoch_id)
+    A batch that breaks off while it stores the totals is replayed at the next start.
+    """
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def store(totals: DataFrame, batch: int) -> None:
+        totals.coalesce(1).write.mode("overwrite").parquet(totals_path)
 
+    return start(combine_cells(report_cells(rows)).writeStream.outputMode("complete").foreachBatch(store), checkpoint, available_now)
 
-def current_reports(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The current dashboard table: each bucket's latest total, top-ten rule applied."""
-    segments = read_segments(spark, totals_path, TOTALS_SCHEMA)
-    return apply_top_rule(_latest_totals(segments.drop(KIND)))
-
-
-def _latest_totals(rows: DataFrame) -> DataFrame:
-    # A snapshot carries the batch number it folds through, which is below every batch read
-    # with it, so the latest total is the one with the largest epoch.
-    return rows.groupBy("report", "bucket").agg(F.max_by("value", EPOCH).alias("value"))
 
-
-def compact_reports(spark: SparkSession, totals_path: str) -> int | None:
-    """Fold the totals written so far into a snapshot."""
-    return compact(spark, totals_path, TOTALS_SCHEMA, lambda rows: _latest_totals(rows))
+def current_reports(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The current dashboard table: each bucket's total, top-ten rule applied."""
+    return apply_top_rule(written(spark, totals_path, TOTALS_SCHEMA))
