@@ -2,9 +2,9 @@
 
 Texts repeat their words, so each distinct word of the corpus is encoded once. Slices of some
 megabytes of text are cut into words by the tokenizer's split pattern. A slice keeps the order of
-its words as places in a list of its distinct ones; only those lists are spread over rows. The
-words of all slices are reduced to distinct ones and encoded, their ids are joined back to every
-slice's list, and the slice puts them in order again.
+its words as places in a list of its distinct ones. Those lists are dealt out by a hash of the
+word, so that equal words of all slices meet and are encoded once. Their ids go back to each
+slice, which puts them in order again.
 
 Decoding looks up every id in the table of token bytes.
 """
@@ -14,17 +14,20 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator, Mapping
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from roadlens.llm.words import slices
 from roadlens.session import stored
@@ -32,6 +35,11 @@ from roadlens.session import stored
 # How texts are split before merging; words never merge with their neighbours.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes of text in a slice, unless it holds a single text; words of all slices that a task encodes.
+_SLICE, _TASK_WORDS = 12 << 20, 300_000
+# Words put in order at once.
+_PART = 1 << 18
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a rank file: a token in base64 and its rank on each line."""
@@ -39,32 +47,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed byte by byte: small ones leave long runs of zeros."""
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 7)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+
+
+def _pack_words(words: list[bytes]) -> bytes:
+    """Words with a byte between them that UTF-8 never uses."""
+    return zstandard.compress(b"\xff".join(words))
+
+
 def _cut(pattern: str):
-    """One row for each slice of texts: their ids and word counts, the distinct words, and each word's place among those."""
+    """One row for each slice of texts: their ids and word counts, its distinct words, commonest first, and each word's place among those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, number = regex.compile(pattern).findall, TaskContext.get().partitionId() << 32
-        for batch in slices(batches, 1):
-            words = [find(text) if text else [] for text in batch.column(1).to_pylist()]
-            coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
-            order = pa.compress(coded.indices.to_numpy().astype(np.int32).tobytes(), "zstd", asbytes=True)
+        for batch in slices(batches, 1, _SLICE):
+            sizes, found = [], []
+            for part in slices([batch], 1, 1 << 19):
+                words = [find(text) if text else [] for text in part.column(1).to_pylist()]
+                sizes += map(len, words)
+                found.append(pa.array(chain.from_iterable(words), pa.string()))
+            coded = pa.chunked_array(found).dictionary_encode()  # its chunks share one dictionary
+            del found, words
+            code, known = np.concatenate([x.indices.to_numpy() for x in coded.chunks]), coded.chunk(0).dictionary
+            order = np.argsort(-np.bincount(code, minlength=len(known)), kind="stable")
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order))
             number += 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([batch.column(0).to_pylist()], pa.list_(batch.schema.types[0])), pa.array([[len(w) for w in words]], pa.list_(pa.int64())),
-                 pa.array([order], pa.binary()), pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)],
-                ["slice", "ids", "sizes", "places", "words"])
+                [pa.array([number]), pa.array([batch.column(0).to_pylist()], pa.list_(batch.schema.types[0])), pa.array([_pack(np.array(sizes))]), pa.array([_pack(place[code])]),
+                 pa.array([len(order)]), pa.array([_pack_words(known.take(order).cast(pa.binary()).to_pylist())])],
+                ["slice", "ids", "sizes", "places", "n_words", "words"])
+
+    return run
+
+
+def _deal(parts: int):
+    """Split each slice's words by their hash, so that equal words of all slices meet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                words = np.array(zstandard.decompress(packed).split(b"\xff"), object)
+                part = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
+                order = np.argsort(part, kind="stable")
+                used, first = np.unique(part[order], return_index=True)
+                places = np.split(order, first[1:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array([number] * len(used)), pa.array([_pack(x) for x in places]), pa.array([_pack_words(words[x].tolist()) for x in places])],
+                    ["part", "of", "places", "words"])
 
     return run
 
 
 def _encode_words(ranks):
-    """Add each word's token ids."""
+    """Replace words by their token ids. All equal words come to the same task, which encodes them once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # With a pattern that never splits, every text is merged as one word.
         merge = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([merge(w) for w in batch.column(0).to_pylist()], pa.list_(pa.int32()))], ["word", "tokens"])
+            sizes, tokens = [], []
+            for packed in batch.column(2).to_pylist():
+                words = zstandard.decompress(packed).split(b"\xff")
+                known.update((w, array("I", merge(w.decode())).tobytes()) for w in words if w not in known)
+                found = [known[w] for w in words]
+                sizes.append(_pack(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
+                tokens.append(_pack(np.frombuffer(b"".join(found), np.uint32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(tokens, pa.binary())], ["of", "places", "sizes", "tokens"])
 
     return run
 
@@ -76,14 +132,15 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _reassemble(cut: pa.Table, words: pa.Table) -> pa.Table:
     """One slice's texts as token ids, from its order of words and the ids of each word."""
-    words = words.sort_by("place")["tokens"].combine_chunks()
-    size = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    first, tokens = np.cumsum(size) - size, words.flatten().to_numpy()
-    packed, counts, ids = cut["places"][0].as_py(), np.array(cut["sizes"][0].as_py(), np.int64), cut["ids"].combine_chunks().flatten()
-    place = np.frombuffer(pa.decompress(packed, int(counts.sum()) * 4, "zstd"), np.int32) if counts.any() else np.zeros(0, np.int32)
-    found = tokens[_ranges(first[place], size[place])]
-    ends = np.concatenate([[0], np.cumsum(size[place])])[np.concatenate([[0], np.cumsum(counts)])]
-    return pa.table({"doc_id": ids, "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))})
+    places, sizes, tokens = (np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words[x].to_pylist())]) for x in ("places", "sizes", "tokens"))
+    size, first = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
+    size[places], first[places] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
+    place, counts = _unpack(cut["places"][0].as_py()), _unpack(cut["sizes"][0].as_py())
+    # A part of the slice at a time, so that little memory is held besides the result.
+    parts = [place[i : i + _PART] for i in range(0, len(place), _PART)]
+    found = np.concatenate([np.zeros(0, np.uint32), *(tokens[_ranges(first[x], size[x])] for x in parts)]).view(np.int32)
+    ends = np.concatenate([np.zeros(1, np.int64), *(size[x] for x in parts)]).cumsum()[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+    return pa.table({"doc_id": cut["ids"].combine_chunks().flatten(), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))})
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,40 +153,58 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = PATTERN,
     sent = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     kind = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    cut = stored(found.mapInArrow(_cut(pattern), f"slice long, ids array<{kind}>, sizes array<long>, places binary, words array<string>"), "slices")
-    words = cut.select(F.col("slice").alias("of"), F.posexplode("words").alias("place", "word"))
-    encoded = stored(words.select("word").distinct().mapInArrow(_encode_words(sent), "word string, tokens array<int>"), "tokens")
-    placed = words.join(encoded, "word").select("of", "place", "tokens")
-    return cut.drop("words").groupBy("slice").cogroup(placed.groupBy("of")).applyInArrow(_reassemble, f"doc_id {kind}, tokens array<int>")
-
+    cut = stored(found.mapInArrow(_cut(pattern), f"slice long, ids array<{kind}>, sizes binary, places binary, n_words long, words binary"), "slices")
+    parts = 1 + (cut.agg(F.sum("n_words")).first()[0] or 0) // _TASK_WORDS
+    dealt = cut.where("n_words > 0").select("slice", "words").mapInArrow(_deal(parts), "part long, of long, places binary, words binary")
+    encoded = dealt.repartition(parts, "part").select("of", "places", "words").mapInArrow(_encode_words(sent), "of long, places binary, sizes binary, tokens binary")
+    order = cut.select("slice", "ids", "sizes", "places")
+    return order.groupBy("slice").cogroup(encoded.groupBy("of")).applyInArrow(_reassemble, f"doc_id {kind}, tokens array<int>")
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """The bytes that token ids stand for, as column ``decoded`` beside the others; null ids give no bytes.
 
-    An id outside the vocabulary is an error.
-    """
-    sent = encoded.sparkSession.sparkContext.broadcast(dict(ranks))
+def _decode(ranks):
+    """Add the bytes of each row's tokens as a last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array([None] * (max(sent.value.values(), default=-1) + 1), pa.large_binary()).to_pylist()
-        for token, rank in sent.value.items():
+        table: list[bytes | None] = [None] * (max(ranks.value.values(), default=-1) + 1)
+        for token, rank in ranks.value.items():
             table[rank] = token
-        table = pa.array(table, pa.large_binary())
+        known = pa.array(table, pa.large_binary())
         for batch in batches:
             tokens = batch.column(batch.schema.get_field_index("tokens"))
-            found = table.take(tokens.flatten())
+            found = known.take(tokens.flatten())
             starts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1, found.offset * 8)
             ends = np.concatenate([[0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             texts = pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(starts[ends].tobytes()), found.buffers()[2]])
             yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+    return run
+
 
+def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """The bytes that token ids stand for, as column ``decoded`` beside the others; null ids give no bytes.
+
+    An id outside the vocabulary is an error.
+    """
+    sent = encoded.sparkSession.sparkContext.broadcast(dict(ranks))
+    return encoded.mapInArrow(_decode(sent), StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+
+
+def digests(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Decode token ids and keep their number, the SHA-256 of the ids as unsigned 32-bit numbers,
+    lowest byte first, and that of the decoded bytes."""
+    sent = encoded.sparkSession.sparkContext.broadcast(dict(ranks))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500))
+        for batch in _decode(sent)(small):
+            ids, tokens, texts = batch.columns
+            numbers = [hashlib.sha256(np.asarray(t.values, "<u4").tobytes()).hexdigest() for t in tokens]
+            yield pa.RecordBatch.from_arrays(
+                [ids, tokens.value_lengths().cast(pa.int64()), pa.array(numbers, pa.string()), pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in texts], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-@F.arrow_udf(StringType())
-def token_digest(tokens: pa.Array) -> pa.Array:
-    """SHA-256 of token ids as unsigned 32-bit numbers, lowest byte first."""
-    return pa.array([hashlib.sha256(np.asarray(t.values, "<u4").tobytes()).hexdigest() for t in tokens], pa.string())
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "tokens").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -139,5 +214,4 @@ def encoded_documents(spark, data_dir: str, tokenizer_dir: str | None = None) ->
     TOKENIZER_DIR names.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = decode(encode(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks), ranks)
-    return both.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), token_digest("tokens").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return digests(encode(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks), ranks)
