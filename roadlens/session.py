@@ -56,3 +56,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like ``stored``, but with rows of equal ``key`` in files of their own bucket.
+
+    Grouping or joining the result by ``key`` then reads each bucket in place instead of
+    shuffling it. There are as many buckets as the session has shuffle partitions.
+    """
+    spark = df.sparkSession
+    name, buckets = f"roadlens_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", new_work_path(spark, purpose)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # takes the name out of the catalog; the files stay
+    return table
