@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from roadlens.llm.words import slices
-from roadlens.session import stored
+from roadlens.session import stored_by
 
 # How texts are split before merging; words never merge with their neighbours.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,7 +153,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = PATTERN,
     sent = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     kind = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    cut = stored(found.mapInArrow(_cut(pattern), f"slice long, ids array<{kind}>, sizes binary, places binary, n_words long, words binary"), "slices")
+    cut = found.mapInArrow(_cut(pattern), f"slice long, ids array<{kind}>, sizes binary, places binary, n_words long, words binary")
+    cut = stored_by(cut, "slices", "slice")  # the order of words is by far the largest part and stays where it is
     parts = 1 + (cut.agg(F.sum("n_words")).first()[0] or 0) // _TASK_WORDS
     dealt = cut.where("n_words > 0").select("slice", "words").mapInArrow(_deal(parts), "part long, of long, places binary, words binary")
     encoded = dealt.repartition(parts, "part").select("of", "places", "words").mapInArrow(_encode_words(sent), "of long, places binary, sizes binary, tokens binary")
