@@ -4,6 +4,8 @@ Operators take column names as arguments; the lists here are the defaults that t
 jobs in ``roadlens.plans`` pass to them.
 """
 
+import datetime as dt
+
 # Substring that marks a text value as missing (case-sensitive).
 MISSING_TEXT = "missing"
 
@@ -117,5 +119,17 @@ PAGE_NAME_RENAMES = {
 # Day names counted as weekend.
 WEEKEND_DAYS = ("Saturday", "Sunday")
 
+# Public holidays of the reporting year.
+PUBLIC_HOLIDAYS = {
+    dt.date(2000, 1, 3): "New Year",
+    dt.date(2000, 4, 21): "Good Friday",
+    dt.date(2000, 4, 24): "Easter Monday",
+    dt.date(2000, 5, 1): "Early May",
+    dt.date(2000, 5, 29): "Spring",
+    dt.date(2000, 8, 28): "Summer",
+    dt.date(2000, 12, 25): "Christmas Day",
+    dt.date(2000, 12, 26): "Boxing Day",
+}
+
 # Default row limit for broadcasting a fitted lookup table; larger ones are shuffle-joined.
 BROADCAST_ROW_LIMIT = 200_000

@@ -59,3 +59,9 @@ def parse_grouped_int(c: str | Column) -> Column:
     """Parse an integer written with thousands commas, such as ``1,234,567``; null when not one."""
     digits = F.regexp_replace(strip_text(c), ",", "")
     return F.when(digits.rlike(INTEGER_PATTERN), digits.try_cast("long"))
+
+
+def name_words(c: str | Column) -> Column:
+    """A name's words in lower case and sorted, without anything but letters and digits."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_join(F.array_sort(words), " ")

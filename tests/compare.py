@@ -38,6 +38,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     return v
 
 
