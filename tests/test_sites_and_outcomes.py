@@ -52,6 +52,18 @@ def test_sites_of_chains_and_crowds(spark):
     assert multiset(found.collect()) == multiset(plain_sites(rows)) and found.count() == 3
 
 
+def test_sites_of_crowds_store_no_pairs(spark):
+    # Two crowds of 3,600 places 60 metres wide: one site, while a third crowd is out of reach by a metre.
+    places = [(x0 + i % 60, 7000.0 + i // 60) for x0 in (1000.0, 1150.0, 1310.0) for i in range(3600)]
+    rows = [(f"k{i:05}", x, y, 0, 1) for i, (x, y) in enumerate(places)]
+    root = spark.conf.get("spark.checkpoint.dir")
+    size = lambda: sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+    before = size()
+    found = sites.cluster_sites(spark.createDataFrame(rows, "key string, x double, y double, severe long, casualties long")).collect()
+    assert sorted((r.site, r.dense, r.accidents) for r in found) == [("k00000", 7200, 7200), ("k07200", 3600, 3600)]
+    assert size() - before < 5_000_000
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_outcomes_agree_with_the_published_facts(spark, folder):
     found = explain.explain_published_rows(spark, data(folder)).collect()
