@@ -17,3 +17,8 @@ def test_latest_row_groups_only_resent_keys(spark):
     latest = merge.latest_per_key(_rows(spark), "k", ["n"])
     assert "LeftAnti" in latest._jdf.queryExecution().toString()
     assert {r.k: r.n for r in latest.collect()} == {**{f"k{i}": i for i in range(100)}, "a": 2, "b": 2}
+
+
+def test_pairs_compare_only_repeated_rows(spark):
+    assert repeated_rows(_rows(spark), ["v"]).count() == 6
+    assert [tuple(r) for r in dedupe.key_pairs(_rows(spark), ["v"], "k").collect()] == [("a", "b")]
