@@ -123,3 +123,10 @@ def test_publish_twice_replaces_tables(spark, sf001):
     n2 = publish_accidents(spark, sf001).count()
     lookup = spark.table("lookup_table")
     assert n1 == n2 > 0 and "feature" in lookup.columns and lookup.count() > 0
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/csv"
+    sinks.write_csv(spark.range(1000).toDF("n").coalesce(1), path, rows_per_file=300)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert sinks.read_csv(spark, path, "n long").distinct().count() == 1000
