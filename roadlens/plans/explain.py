@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from roadlens import config as cfg
 from roadlens.operators import dedupe
+from roadlens.operators.repeats import reduce_repeats, repeated_rows
 from roadlens.plans import learned as values
 from roadlens.plans.common import accidents
 from roadlens.plans.preparation import prepare_features
@@ -27,7 +28,7 @@ def explain_rows(df: DataFrame) -> DataFrame:
     The values that fill gaps are learned from the same rows as in preparation, then also
     applied to rows that preparation drops. A line is a duplicate of the first line of its group.
     """
-    tidy = values.tidy(df)
+    tidy = values.tidy(reduce_repeats(df, cfg.LOAD_ORDER, lambda rows: rows.dropDuplicates([*cfg.LOAD_ORDER])))
     gaps = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in sorted(df.columns))))
     learned = values.learn_fills(values.clean(df))
     rows = values.fill_gaps(values.fill_attendance(tidy.withColumn("_gaps", gaps)), learned)
@@ -35,13 +36,13 @@ def explain_rows(df: DataFrame) -> DataFrame:
     missing = F.coalesce(*(F.when(_absent(df, c), F.lit(c)) for c in cfg.REQUIRED_COLUMNS))
     lines = rows.select(
         *cfg.LOAD_ORDER, cfg.KEY, missing.alias("_missing"), F.when(F.col(DISTRICT).isNull(), DISTRICT).alias("_district"), F.array_except("_gaps", still).alias("_filled")
-    ).dropDuplicates([*cfg.LOAD_ORDER])
+    )
 
     facts = stored(prepare_features(df).facts, "features")
     subset = dedupe.compare_subset(facts, cfg.DEDUPE_IGNORED)
     key = F.struct(F.xxhash64(*subset).alias("hash"), *subset)
     position = F.struct(*cfg.LOAD_ORDER)
-    keyed = facts.select(*cfg.LOAD_ORDER, key.alias("_key"))
+    keyed = repeated_rows(facts.select(*cfg.LOAD_ORDER, *subset), subset).select(*cfg.LOAD_ORDER, key.alias("_key"))
     groups = keyed.groupBy("_key").agg(F.min(position).alias("_kept"), F.max(position).alias("_last")).where("_kept <> _last")
     later = keyed.join(groups.select("_key", "_kept"), "_key").where(position != F.col("_kept")).select(*cfg.LOAD_ORDER, "_kept").distinct()
 

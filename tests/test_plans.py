@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from roadlens.plans import batches, cleaning, encoding, imputation, ingest, population, reports, statistics
+from roadlens.plans import batches, cleaning, encoding, explain, imputation, ingest, population, reports, statistics
 
 JOBS = [
     cleaning.road_number_rules, cleaning.district_mismatch, cleaning.validate_road_numbers,
@@ -38,3 +38,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(reports.dashboard_reports(spark, sf001))
     schema_line = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
     assert "accident_index" not in schema_line and "lsoa_of_accident_location" not in schema_line
+
+
+# Jobs that group wide rows only where rows repeat.
+SPARING_JOBS = [
+    explain.explain_published_rows,
+]
+
+
+@pytest.mark.parametrize("job", SPARING_JOBS, ids=lambda j: j.__name__)
+def test_rows_that_repeat_nothing_pass_by_the_grouping(spark, sf001, job):
+    assert "LeftAnti" in plan_text(job(spark, sf001))
