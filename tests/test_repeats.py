@@ -1,7 +1,7 @@
 """Rows that agree with no other row are spared grouping, and the others are grouped exactly."""
 
 from roadlens.operators import dedupe, merge
-from roadlens.operators.repeats import reduce_repeats, repeated_rows
+from roadlens.operators.repeats import reduce_repeats, repeated_rows, rows_among
 
 
 def _rows(spark):
@@ -22,3 +22,9 @@ def test_latest_row_groups_only_resent_keys(spark):
 def test_pairs_compare_only_repeated_rows(spark):
     assert repeated_rows(_rows(spark), ["v"]).count() == 6
     assert [tuple(r) for r in dedupe.key_pairs(_rows(spark), ["v"], "k").collect()] == [("a", "b")]
+
+
+def test_rows_among_values_are_found_without_the_rest(spark):
+    rows = _rows(spark)
+    values = spark.createDataFrame([("a", "same"), ("k7", "v7"), ("k8", "other"), (None, None)], "k string, v string")
+    assert sorted({r.k for r in rows_among(rows, values).collect()}) == ["a", "k7"]
