@@ -43,6 +43,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 # Jobs that group wide rows only where rows repeat.
 SPARING_JOBS = [
     explain.explain_published_rows,
+    batches.resolve_incidents,
 ]
 
 
