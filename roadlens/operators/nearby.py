@@ -16,24 +16,24 @@ _EDGE = 1e15
 def near_pairs(points: DataFrame, metres: float, minutes: int) -> DataFrame:
     """All pairs of ``points`` (key, x, y, minute) within both limits, which are included.
 
-    Gives ``key_a`` < ``key_b``, ``metres`` and ``minutes``. Each point falls into a box as wide
-    as the limits and meets the points of its own box and of half of the boxes around it, so that
-    two boxes meet once. Only these four columns are joined, from plain scans, so that a crowded
-    box can be split over tasks. Keys must be unique, positions finite.
+    Gives ``key_a`` < ``key_b``, ``metres`` and ``minutes``. Each point falls into a box four times
+    as wide as the limits, and looks for later points in the few boxes that the limits around it
+    touch. Only these four columns are joined, from plain scans, so that a crowded box can be
+    split over tasks. Keys must be unique, positions finite.
     """
-    side = metres * 1.01  # a little wider, so that rounding never puts near points two squares apart
-    square = lambda c: F.floor(F.greatest(F.least(F.col(c), F.lit(_EDGE)), F.lit(-_EDGE)) / side)
-    boxes = {"_x": square("x"), "_y": square("y"), "_t": F.floor(F.col("minute") / max(minutes, 1))}
-    rows = stored(points.select("key", "x", "y", "minute").withColumns(boxes), "boxes")
-    steps = [s for s in product((-1, 0, 1), repeat=3) if s >= (0, 0, 0)]
-    around = F.array(*(
-        F.struct(*((F.col(c) + step).alias(c) for c, step in zip(boxes, s, strict=True)), F.lit(s == (0, 0, 0)).alias("own")) for s in steps
-    ))
+    side, span = max(metres, 1.0) * 4, max(minutes, 1) * 4
+    reach = metres * 1.001  # a little wider than the limit, so that rounding never hides a near point
+    box = lambda x, y, t: F.struct(*(
+        F.floor(F.greatest(F.least(c, F.lit(_EDGE)), F.lit(-_EDGE)) / side).alias(name) for c, name in ((x, "_x"), (y, "_y"))
+    ), F.floor(t / span).alias("_t"))
+    rows = stored(points.select("key", "x", "y", "minute"), "points")
+    x, y, t = F.col("x"), F.col("y"), F.col("minute")
+    around = F.array_distinct(F.array(*(box(x + i * reach, y + j * reach, t + k * minutes) for i, j, k in product((-1, 1), (-1, 1), (0, 1)))))
     point = F.struct("key", "x", "y", "minute")
-    pairs = rows.select(point.alias("a"), F.inline(around)).join(rows.select(*boxes, point.alias("b")), [*boxes])
-    pairs = pairs.where("not own or a.key < b.key").select(
+    pairs = rows.select(point.alias("a"), F.inline(around)).join(rows.select(box(x, y, t).alias("_box"), point.alias("b")).select("_box.*", "b"), ["_x", "_y", "_t"])
+    pairs = pairs.where("a.minute < b.minute or a.minute = b.minute and a.key < b.key").select(
         F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b"),
         F.sqrt(F.pow(F.col("a.x") - F.col("b.x"), 2) + F.pow(F.col("a.y") - F.col("b.y"), 2)).alias("metres"),
-        F.abs(F.col("a.minute") - F.col("b.minute")).cast("long").alias("minutes"),
+        (F.col("b.minute") - F.col("a.minute")).cast("long").alias("minutes"),
     )
     return pairs.where((F.col("metres") <= metres) & (F.col("minutes") <= minutes))
