@@ -44,6 +44,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 SPARING_JOBS = [
     explain.explain_published_rows,
     batches.resolve_incidents,
+    batches.dedupe_keep_first,
 ]
 
 
