@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.config import KEY, LOAD_ORDER, MISSING_TEXT
+from roadlens.operators.repeats import reduce_repeats
 from roadlens.plans.batches import current_rows
 from roadlens.plans.common import accidents
 
@@ -64,8 +65,8 @@ def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             state = F.when(value.isNull() | F.isnan(value.cast("double")), "null").when(value == -1, "minus_one")
             value = value + F.lit(0).cast(field.dataType)  # one zero only
         cells.append(F.struct(F.lit(field.name).alias("column"), state.alias("state"), F.when(state.isNull(), value.cast("string")).alias("value")))
-    lines = df.groupBy(FILE, LINE).agg(F.first(F.array(*cells)).alias("cells"))
-    counts = lines.select(FILE, F.inline("cells")).groupBy(FILE, "column", "state", "value").count()
+    lines = reduce_repeats(df, LOAD_ORDER, lambda rows: rows.dropDuplicates([*LOAD_ORDER]))
+    counts = lines.select(FILE, F.inline(F.array(*cells))).groupBy(FILE, "column", "state", "value").count()
     total = lambda state: F.coalesce(F.sum(F.when(F.col("state") == state, F.col("count"))), F.lit(0))
     return counts.groupBy(FILE, "column").agg(
         F.sum("count").alias("rows"), total("null").alias("nulls"), total("missing").alias("missing_text"),

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from roadlens.plans import batches, cleaning, encoding, explain, imputation, ingest, population, reports, statistics
+from roadlens.plans import batches, cleaning, deliveries, encoding, explain, imputation, ingest, population, reports, statistics
 
 JOBS = [
     cleaning.road_number_rules, cleaning.district_mismatch, cleaning.validate_road_numbers,
@@ -44,6 +44,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 SPARING_JOBS = [
     explain.explain_published_rows,
     batches.resolve_incidents,
+    deliveries.profile_deliveries,
     batches.dedupe_keep_first,
 ]
 
