@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import multiset
 from roadlens.functions.text import name_words
+from roadlens.operators.aggregate import sorted_rank
 from roadlens.operators.joins import similar_names
 from roadlens.operators.nearby import near_pairs
 from roadlens.plans import population, register
@@ -71,3 +73,11 @@ def test_suggested_aliases_are_the_nearest_entries(spark, folder):
     found = population.suggest_district_aliases(spark, data).collect()
     assert multiset(found) == multiset(want)
     assert folder == "odd" or ("Bristol, City of", "City of Bristol", 0) in {r[:3] for r in found}
+
+
+def test_numbers_and_sums_run_on_across_partitions(spark):
+    data = [(i * 37 % 500, None if i % 7 == 0 else i % 5 - 1) for i in range(500)]
+    found = sorted_rank(spark.createDataFrame(data, "n int, v int"), ["n"], parts=6, sum_col="sum", value=F.col("v"))
+    rows = sorted(data)
+    sums = accumulate(v or 0 for _, v in rows)
+    assert sorted((r["_rank"], r["n"], r["sum"]) for r in found.collect()) == [(i, n, s) for i, ((n, _), s) in enumerate(zip(rows, sums))]
