@@ -15,7 +15,7 @@ from roadlens.operators.cleaning import replace_authority_aliases
 from roadlens.operators.components import components
 from roadlens.operators.repeats import reduce_repeats
 from roadlens.plans import sql_parts
-from roadlens.plans.common import ROW_ID, accidents
+from roadlens.plans.common import ROW_ID, ROWS_PER_SORT, accidents, sort_parts
 from roadlens.schema import ACCIDENT_COLUMNS
 from roadlens.session import new_work_path, stored
 
@@ -89,12 +89,13 @@ def current_rows(df: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
     return merge.latest_per_key(df, KEY, LOAD_ORDER)
 
 
-def store_current_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def store_current_table(spark: SparkSession, data_dir: str, path: str, rows_per_file: int = ROWS_PER_SORT) -> DataFrame:
     """Write the current table (one row per accident key) to ``path``, replacing what was
     there, and return it as stored. Rows are clustered by key in the files, so re-running over
-    the same deliveries gives the same table."""
-    current = current_rows(accidents(spark, data_dir))
-    current.repartition(KEY).sortWithinPartitions(KEY).write.mode("overwrite").parquet(path)
+    the same deliveries gives the same table. A file holds about ``rows_per_file`` rows."""
+    rows = accidents(spark, data_dir)
+    current = current_rows(rows)
+    current.repartition(sort_parts(rows, rows_per_file), KEY).sortWithinPartitions(KEY).write.mode("overwrite").parquet(path)
     return spark.read.schema(current.schema).parquet(path)
 
 

@@ -1,7 +1,12 @@
 """Rows that agree with no other row are spared grouping, and the others are grouped exactly."""
 
+from pyspark.sql import functions as F
+
 from roadlens.operators import dedupe, merge
 from roadlens.operators.repeats import reduce_repeats, repeated_rows, rows_among
+from roadlens.plans import batches
+from roadlens.plans.common import accidents
+from roadlens.session import new_work_path
 
 
 def _rows(spark):
@@ -28,3 +33,16 @@ def test_rows_among_values_are_found_without_the_rest(spark):
     rows = _rows(spark)
     values = spark.createDataFrame([("a", "same"), ("k7", "v7"), ("k8", "other"), (None, None)], "k string, v string")
     assert sorted({r.k for r in rows_among(rows, values).collect()}) == ["a", "k7"]
+
+
+def test_a_stored_hash_finds_repeats_without_the_compared_columns(spark):
+    # Equal hashes of different values must not merge rows.
+    rows = _rows(spark).withColumn("h", F.when(F.col("n") < 50, 1).otherwise(F.xxhash64("v")))
+    found = dedupe.dedupe_keep_first(rows, ["v"], ["k", "n"], "h")
+    assert sorted((r.k, r.n) for r in found.where("v = 'same'").collect()) == [("a", 0)] and found.count() == 101
+
+
+def test_files_of_the_current_table_dont_grow_with_it(spark, sf001):
+    table = batches.store_current_table(spark, sf001, new_work_path(spark, "current"), rows_per_file=500)
+    sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 700 and sum(sizes) == accidents(spark, sf001).select("accident_index").distinct().count()
