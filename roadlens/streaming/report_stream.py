@@ -26,11 +26,12 @@ TOTALS_SCHEMA = T.StructType(
 def start_reports(rows: DataFrame, totals_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining the report totals of a stream of accident rows.
 
-    A batch that breaks off while it stores the totals is replayed at the next start.
+    A batch that breaks off while it stores the totals is replayed at the next start. Each task adds
+    up its own part of the totals; only the sums are brought together, in one file.
     """
 
     def store(totals: DataFrame, batch: int) -> None:
-        totals.coalesce(1).write.mode("overwrite").parquet(totals_path)
+        totals.repartition(1).write.mode("overwrite").parquet(totals_path)
 
     return start(combine_cells(report_cells(rows)).writeStream.outputMode("complete").foreachBatch(store), checkpoint, available_now)
 
